@@ -12,10 +12,12 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textlens.session import ship_package
+
 
 class _FirstBlockLinks(HTMLParser):
     """Collect ``href`` of every ``a`` inside the first matching block."""
@@ -124,6 +126,8 @@ def first_block_links(html: Column | str, tag: str = "div",
                       css_class: str = "plain-list") -> Column:
     """Column form of :func:`first_block_links_py`: ``array<string>``."""
 
+    ship_package(SparkSession.active())
+
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def _links(pages: pd.Series) -> pd.Series:
         return pages.map(lambda h: first_block_links_py(h, tag, css_class))
@@ -134,6 +138,8 @@ def first_block_links(html: Column | str, tag: str = "div",
 def first_element_text(html: Column | str, tag: str = "blockquote") -> Column:
     """Column form of :func:`first_element_text_py`: ``string``."""
 
+    ship_package(SparkSession.active())
+
     @F.pandas_udf(T.StringType())
     def _text(pages: pd.Series) -> pd.Series:
         return pages.map(lambda h: first_element_text_py(h, tag))

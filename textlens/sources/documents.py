@@ -115,8 +115,7 @@ def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def archive_entries(archives: DataFrame) -> DataFrame:
     """Unpack archives into member rows (see :func:`_unzip_batches`).
 
-    One archive is one task-local unit of work (a ZIP cannot be split); the
-    member rows are spread again before they are decoded and tokenized.
+    One archive is one task-local unit of work (a ZIP cannot be split).
     """
     ship_package(archives.sparkSession)
     src = archives.select("archive_id", "corpus", "url", "content")
@@ -155,11 +154,15 @@ def raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = (folder_files(corpora, spread(read_table(spark, data_dir, "book_files")))
               .select("corpus", F.lit("folder").alias("origin"),
                       F.col("file_id").alias("source_id"), "path", "content"))
+    # Members of one archive leave the unpacking task together; a round-robin
+    # exchange hands them to many tasks, so one huge archive does not
+    # serialize the tokenization that follows.
     archived = (archive_entries(spread(read_table(spark, data_dir, "archives")))
                 .where(F.col("member").isNotNull())
                 .select("corpus", F.lit("archive").alias("origin"),
                         F.col("archive_id").alias("source_id"),
-                        F.col("member").alias("path"), "content"))
+                        F.col("member").alias("path"), "content")
+                .repartition(spark.sparkContext.defaultParallelism))
     langs = corpora.select("corpus", "lang")
     docs = folder.unionByName(archived).join(F.broadcast(langs), "corpus", "inner")
     return docs.select("corpus", "lang", "origin", "source_id", "path", "content")
