@@ -22,7 +22,6 @@ from textlens.operators.ranking import full_rank, ranked_list, top_k
 from textlens.sources.documents import DOCUMENT_KEY, corpus_documents
 from textlens.sources.tables import read_table
 
-BY_COUNT = [F.desc("n"), F.asc("word")]
 TOP_WORDS = 10
 NOUN_POOL = 100
 NOUN_POOL_ANY_SENSE = 200
@@ -32,6 +31,11 @@ NOUN_LIST_TYPE = "array<struct<word:string,n:bigint>>"
 CLASS_LIST_TYPE = "array<struct<class:string,n:bigint>>"
 
 
+def by_count() -> list:
+    """Rank order of frequency tables: count descending, then word."""
+    return [F.desc("n"), F.asc("word")]
+
+
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpora")
 
@@ -46,27 +50,27 @@ def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: corpus, word, n, rank.
     """
     counts = fq.word_counts(corpus_documents(spark, data_dir), ["corpus"])
-    return full_rank(counts, ["corpus"], BY_COUNT).select("corpus", "word", "n", "rank")
+    return full_rank(counts, ["corpus"], by_count()).select("corpus", "word", "n", "rank")
 
 
 def top_words_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus, the ten most frequent words.  Columns: corpus, rank, word, n."""
     counts = fq.word_counts(corpus_documents(spark, data_dir), ["corpus"])
-    return top_k(counts, ["corpus"], BY_COUNT, TOP_WORDS).select("corpus", "rank", "word", "n")
+    return top_k(counts, ["corpus"], by_count(), TOP_WORDS).select("corpus", "rank", "word", "n")
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words over all corpora together.
     Columns: rank, word, n."""
     counts = fq.word_counts(corpus_documents(spark, data_dir), [])
-    return top_k(counts, [], BY_COUNT, TOP_WORDS).select("rank", "word", "n")
+    return top_k(counts, [], by_count(), TOP_WORDS).select("rank", "word", "n")
 
 
 def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per configured language code (NULL is one group), the ten most frequent
     words over all corpora of that language.  Columns: lang, rank, word, n."""
     counts = fq.word_counts(corpus_documents(spark, data_dir), ["lang"])
-    return top_k(counts, ["lang"], BY_COUNT, TOP_WORDS).select("lang", "rank", "word", "n")
+    return top_k(counts, ["lang"], by_count(), TOP_WORDS).select("lang", "rank", "word", "n")
 
 
 # --------------------------------------------------------------------------
@@ -83,13 +87,13 @@ def _top_nouns(words: DataFrame, corpora: DataFrame, nouns: DataFrame, pool: int
     """
     langs = corpora.select("corpus", "lang").where(F.col("lang").isNotNull())
     if pool is not None:
-        cands = top_k(words, ["corpus"], BY_COUNT, pool, rank_col="pos_in_pool")
+        cands = top_k(words, ["corpus"], by_count(), pool, rank_col="pos_in_pool")
         cands = cands.join(F.broadcast(langs), "corpus", "inner")
         kept = lx.keep_nouns(cands, nouns, bounded=True)
     else:
         cands = words.join(F.broadcast(langs), "corpus", "inner")
         kept = lx.keep_nouns(cands, nouns)
-    return top_k(kept, ["corpus"], BY_COUNT, k).select("corpus", "rank", "word", "n")
+    return top_k(kept, ["corpus"], by_count(), k).select("corpus", "rank", "word", "n")
 
 
 def _nouns_by_rule(spark: SparkSession, data_dir: str, rule: str, pool: int) -> DataFrame:
@@ -128,7 +132,7 @@ def noun_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     nouns = lx.language_rule_nouns(read_table(spark, data_dir, "lexicon"))
     langs = corpora.select("corpus", "lang").where(F.col("lang").isNotNull())
     kept = lx.keep_nouns(words.join(F.broadcast(langs), "corpus", "inner"), nouns)
-    ranked = full_rank(kept.select("corpus", "word", "n"), ["corpus"], BY_COUNT,
+    ranked = full_rank(kept.select("corpus", "word", "n"), ["corpus"], by_count(),
                        rank_col="noun_rank")
     return ranked.select("corpus", "word", "n", "noun_rank")
 
@@ -151,13 +155,13 @@ def _statistics_parts(docs: DataFrame, corpora: DataFrame, nouns: DataFrame,
               .select("corpus", F.col("n").alias("total_tokens")))
     words = (terms.where(F.col("kind") == fq.WORD)
              .select("corpus", F.col("term").alias("word"), "n"))
-    pool = top_k(words, ["corpus"], BY_COUNT, NOUN_POOL)
+    pool = top_k(words, ["corpus"], by_count(), NOUN_POOL)
     top10 = ranked_list(pool.where(F.col("rank") <= TOP_WORDS), ["corpus"], "rank",
                         F.col("word"), "top_words")
     langs = corpora.select("corpus", "lang").where(F.col("lang").isNotNull())
     cands = pool.join(F.broadcast(langs), "corpus", "inner")
     kept = lx.keep_nouns(cands, nouns, bounded=True)
-    top3 = top_k(kept, ["corpus"], BY_COUNT, TOP_NOUNS, rank_col="noun_rank")
+    top3 = top_k(kept, ["corpus"], by_count(), TOP_NOUNS, rank_col="noun_rank")
     noun_lists = ranked_list(top3, ["corpus"], "noun_rank",
                              F.struct(F.col("word"), F.col("n")), "top_nouns")
     report = (corpora.select("corpus")
@@ -247,12 +251,12 @@ def vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "corpus", tx.strip_header("text").alias("text"))
     counts = fq.whitespace_word_counts(docs, ["corpus"])
     nouns = lx.noun_words(read_table(spark, data_dir, "lexicon"), lx.ANY_SENSE)
-    pool = top_k(counts, ["corpus"], BY_COUNT, NOUN_POOL_ANY_SENSE)
+    pool = top_k(counts, ["corpus"], by_count(), NOUN_POOL_ANY_SENSE)
     top10 = ranked_list(pool.where(F.col("rank") <= TOP_WORDS), ["corpus"], "rank",
                         F.struct("word", "n"), "top_words")
     langs = corpora.select("corpus", "lang").where(F.col("lang").isNotNull())
     kept = lx.keep_nouns(pool.join(F.broadcast(langs), "corpus", "inner"), nouns, bounded=True)
-    top3 = top_k(kept, ["corpus"], BY_COUNT, TOP_NOUNS, rank_col="noun_rank")
+    top3 = top_k(kept, ["corpus"], by_count(), TOP_NOUNS, rank_col="noun_rank")
     noun_lists = ranked_list(top3, ["corpus"], "noun_rank", F.col("word"), "top_nouns")
     return (corpora.select("corpus").join(top10, "corpus", "left")
             .join(noun_lists, "corpus", "left")
