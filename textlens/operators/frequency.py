@@ -26,46 +26,51 @@ CLASS = "class"      # length classes of single-space tokens
 TOKENS = "tokens"    # total single-space tokens (term '')
 WS_WORD = "ws_word"  # lower-cased whitespace-separated words
 
-_ENTRY = "struct<kind:string,term:string,w:bigint>"
-
-
-def _entries(kind: str, arr: Column, lower: bool = True) -> Column:
-    """Array of ``(kind, term, 1)`` entries for the elements of ``arr``."""
-    return F.transform(arr, lambda t: F.struct(
-        F.lit(kind).alias("kind"), (F.lower(t) if lower else t).alias("term"),
-        F.lit(1).cast("long").alias("w")))
-
-
-def term_entries(text: Column, kinds: Sequence[str]) -> Column:
+def _kind_arrays(text: Column, kinds: Sequence[str]) -> Column:
+    """Array of ``(kind, terms, w)``: each kind's raw term array and the
+    weight of each of its terms."""
+    one = F.lit(1).cast("long")
     parts = []
     for kind in kinds:
         if kind == WORD:
-            parts.append(_entries(WORD, tx.words(text)))
+            terms, w = tx.words(text), one
         elif kind == CHAR:
-            parts.append(_entries(CHAR, tx.characters(text)))
+            terms, w = tx.characters(text), one
         elif kind == CLASS:
-            parts.append(_entries(CLASS, F.transform(tx.tokens(text), tx.length_class), False))
+            terms, w = tx.tokens(text), one
         elif kind == TOKENS:
-            parts.append(F.array(F.struct(F.lit(TOKENS).alias("kind"), F.lit("").alias("term"),
-                                          tx.token_count(text).alias("w"))))
+            terms, w = F.array(F.lit("")), tx.token_count(text)
         elif kind == WS_WORD:
-            parts.append(_entries(WS_WORD, tx.whitespace_words(F.lower(text)), False))
+            terms, w = tx.whitespace_words(F.lower(text)), one
         else:
             raise ValueError(f"unknown term kind {kind!r}")
-    return parts[0] if len(parts) == 1 else F.concat(*parts)
+        parts.append(F.struct(F.lit(kind).alias("kind"), terms.alias("terms"), w.alias("w")))
+    return F.array(*parts)
+
+
+def _term_key(kind: Column, raw: Column) -> Column:
+    """The counted term of a raw piece: lower-cased words and characters,
+    the length class of a token, the piece itself otherwise."""
+    return (F.when(kind.isin(WORD, CHAR), F.lower(raw))
+            .when(kind == CLASS, tx.length_class(raw))
+            .otherwise(raw))
 
 
 def term_counts(docs: DataFrame, keys: Sequence[str], kinds: Sequence[str],
                 text_col: str = "text") -> DataFrame:
     """Count terms of several kinds per ``keys`` in one pass.
 
-    Returns ``keys + [kind, term, n]``.  Only the keys and the entries are
-    exploded, so partial aggregation applies before the shuffle.
+    Returns ``keys + [kind, term, n]``.  Each document is exploded first into
+    its kinds and then into their terms - two generators, no per-element
+    lambdas - so the whole pipeline stays in generated code, and only the
+    keys and the term reach the partial aggregation before the shuffle.
     """
     keys = list(keys)
-    ex = docs.select(*keys, F.explode(term_entries(F.col(text_col), kinds)).alias("e"))
-    return (ex.groupBy(*keys, F.col("e.kind").alias("kind"), F.col("e.term").alias("term"))
-            .agg(F.sum("e.w").alias("n")))
+    by_kind = docs.select(*keys, F.explode(_kind_arrays(F.col(text_col), kinds)).alias("k"))
+    pieces = by_kind.select(*keys, F.col("k.kind").alias("kind"), F.col("k.w").alias("w"),
+                            F.explode("k.terms").alias("raw"))
+    return (pieces.groupBy(*keys, "kind", _term_key(F.col("kind"), F.col("raw")).alias("term"))
+            .agg(F.sum("w").alias("n")))
 
 
 def word_counts(docs: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:

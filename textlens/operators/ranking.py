@@ -51,15 +51,14 @@ def full_rank(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | st
     The tagged rows are checkpointed to the shared work folder, so both uses
     see the same positions and a lost executor recomputes nothing upstream.
     """
-    from textlens.session import work_dir
+    from textlens.session import materialize
 
     keys = list(keys)
-    work_dir(df.sparkSession)
     order = [F.col(k) for k in keys] + _order(order_by)
     tagged = (df.orderBy(*order)
               .withColumn("_rid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_rid", 33))
-              .checkpoint(eager=True))
+              .withColumn("_part", F.shiftright("_rid", 33)))
+    tagged = materialize(tagged)
     w = Window.partitionBy(*keys).orderBy("_part") if keys else Window.orderBy("_part")
     offsets = (tagged.groupBy(*keys, "_part")
                .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))

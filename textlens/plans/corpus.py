@@ -20,6 +20,7 @@ from textlens.operators import language as lg
 from textlens.operators import lexicon as lx
 from textlens.operators.ranking import full_rank, ranked_list, top_k
 from textlens.sources.documents import DOCUMENT_KEY, corpus_documents
+from textlens.session import materialize
 from textlens.sources.tables import read_table
 
 TOP_WORDS = 10
@@ -150,7 +151,7 @@ def _statistics_parts(docs: DataFrame, corpora: DataFrame, nouns: DataFrame,
     """One scan of the documents: ``(terms, report)`` where ``terms`` holds the
     per-corpus counts of every requested kind and ``report`` has
     corpus, total_tokens, top_words, top_nouns for each catalog row."""
-    terms = fq.term_counts(docs, ["corpus"], kinds)
+    terms = materialize(fq.term_counts(docs, ["corpus"], kinds))
     totals = (terms.where(F.col("kind") == fq.TOKENS)
               .select("corpus", F.col("n").alias("total_tokens")))
     words = (terms.where(F.col("kind") == fq.WORD)
@@ -251,7 +252,7 @@ def vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "corpus", tx.strip_header("text").alias("text"))
     counts = fq.whitespace_word_counts(docs, ["corpus"])
     nouns = lx.noun_words(read_table(spark, data_dir, "lexicon"), lx.ANY_SENSE)
-    pool = top_k(counts, ["corpus"], by_count(), NOUN_POOL_ANY_SENSE)
+    pool = materialize(top_k(counts, ["corpus"], by_count(), NOUN_POOL_ANY_SENSE))
     top10 = ranked_list(pool.where(F.col("rank") <= TOP_WORDS), ["corpus"], "rank",
                         F.struct("word", "n"), "top_words")
     langs = corpora.select("corpus", "lang").where(F.col("lang").isNotNull())

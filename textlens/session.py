@@ -90,3 +90,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zip_path)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared work folder and read it from there.
+
+    Used where one aggregated table feeds several branches of a plan: the
+    branches read the stored rows instead of each re-running the scan, and a
+    lost executor re-reads them instead of recomputing the lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -59,11 +59,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan is too coarse.
 
     A table written as one Parquet row group is read by one task, which would
-    leave every other core idle during tokenization.  Large inputs already
-    arrive in many splits and are returned unchanged (no extra shuffle).
+    leave every other core idle during tokenization.  Such a scan is spread
+    over four partitions per core, so that files of very different sizes even
+    out.  Large inputs already arrive in many splits and are returned
+    unchanged (no extra shuffle).
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
+    target = min_partitions or 4 * spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
