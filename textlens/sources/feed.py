@@ -48,9 +48,13 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
 def classify_bodies(snapshots: DataFrame) -> DataFrame:
     """Add ``problem``: NULL for a usable body, else ``invalid_json`` (not one
     complete JSON value) or ``no_data`` (JSON, but no ``data`` array)."""
-    v = F.try_parse_json("body")
+    # One complete value: wrapped in brackets it must be an array of exactly
+    # one element, which rejects truncated bodies and trailing text alike.
+    complete = (F.try_parse_json("body").isNotNull()
+                & (F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1))
     data = F.expr("try_variant_get(try_parse_json(body), '$.data', 'array<variant>')")
-    return snapshots.withColumn("problem", F.when(v.isNull(), F.lit(INVALID_JSON))
+    return snapshots.withColumn("problem", F.when(~F.coalesce(complete, F.lit(False)),
+                                                  F.lit(INVALID_JSON))
                                 .when(data.isNull(), F.lit(NO_DATA)))
 
 
