@@ -19,7 +19,7 @@ from textlens.operators import frequency as fq
 from textlens.operators import language as lg
 from textlens.operators import lexicon as lx
 from textlens.operators.ranking import full_rank, ranked_list, top_k
-from textlens.sources.documents import DOCUMENT_KEY, corpus_documents
+from textlens.sources.documents import DOCUMENT_KEY, corpus_documents, raw_documents
 from textlens.session import materialize
 from textlens.sources.tables import read_table
 
@@ -424,3 +424,14 @@ def document_language_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     out = (out.withColumn("polish_score", lg.profile_score(F.col("top_chars"), lg.POLISH_LETTERS))
            .withColumn("english_score", lg.profile_score(F.col("top_chars"), lg.ENGLISH_LETTERS)))
     return out.withColumn("language", lg.guess(F.col("polish_score"), F.col("english_score")))
+
+
+def invalid_utf8_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose raw bytes are not well-formed UTF-8 (a leading
+    byte-order mark, NULL and empty content are well-formed), with the number
+    of maximal ill-formed subsequences, each of which decodes to one U+FFFD.
+    Columns: corpus, origin, source_id, path, bad_sequences."""
+    raw = raw_documents(spark, data_dir)
+    return (raw.where(~tx.is_wellformed_utf8("content"))
+            .select("corpus", *DOCUMENT_KEY,
+                    tx.utf8_bad_sequences("content").alias("bad_sequences")))

@@ -136,17 +136,51 @@ def crawl_link_status(spark: SparkSession, data_dir: str) -> DataFrame:
                                       for c in ["links", "ok", "not_ok", "failed", "unfetched"]])
 
 
+def page_facts(pages: DataFrame) -> DataFrame:
+    """What the word totals need from fetched pages, parsed once per page:
+    its catalog links and the word count of its first blockquote.
+    Columns: url, fetched_at, links, quote_words."""
+    quote = first_element_text("html", PAGE_TEXT_TAG)
+    return pages.select("url", "fetched_at",
+                        first_block_links("html", LINK_BLOCK_TAG, LINK_BLOCK_CLASS).alias("links"),
+                        tx.whitespace_word_count(quote).alias("quote_words"))
+
+
+def response_facts(responses: DataFrame) -> DataFrame:
+    """What the word totals need from fetched book texts: the status and the
+    word count of the cleaned text of a 200.
+    Columns: url, fetched_at, status, words."""
+    text = tx.delete_em_dashes(tx.cut_footer(tx.decode_utf8("content")))
+    return responses.select("url", "fetched_at", "status",
+                            F.when(F.col("status") == 200, tx.whitespace_word_count(text))
+                            .alias("words"))
+
+
+def word_totals_from(requests: DataFrame, manifest: DataFrame, pages: DataFrame,
+                     responses: DataFrame) -> DataFrame:
+    """Per-request totals from the current page facts and response facts
+    (one row per URL each; see :func:`page_facts`, :func:`response_facts`)."""
+    catalog = requests.select("request_id", "catalog_url").join(
+        pages.select(F.col("url").alias("catalog_url"), "links"), "catalog_url", "inner")
+    links = catalog.select("request_id", F.explode("links").alias("href"))
+    urls = links.select("request_id", F.concat(F.lit(TEXT_URL_PREFIX), slug_of("href"),
+                                               F.lit(TEXT_URL_SUFFIX)).alias("url"))
+    ok = responses.where(F.col("status") == 200).select("url", "words")
+    book_words = (urls.join(ok, "url", "inner").groupBy("request_id")
+                  .agg(F.sum("words").alias("book_words")))
+    page_words = (manifest.select("request_id", "url")
+                  .join(pages.select("url", "quote_words"), "url", "inner")
+                  .groupBy("request_id").agg(F.sum("quote_words").alias("page_words")))
+    return totals_per_request(requests, book_words, page_words)
+
+
 def crawl_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, the words an author published: followed book texts (each
     link occurrence counts) plus numbered pages (each manifest row counts).
     Columns: request_id, corpus, book_words, page_words, total_words."""
-    books = followed_books(spark, data_dir).groupBy("request_id").agg(
-        F.sum("words").alias("book_words"))
-    pages = page_texts(spark, data_dir).select("url", "words")
-    manifest = url_manifest(spark, data_dir).select("request_id", "url")
-    page_words = (manifest.join(pages, "url", "inner").groupBy("request_id")
-                  .agg(F.sum("words").alias("page_words")))
-    return totals_per_request(_requests(spark, data_dir), books, page_words)
+    return word_totals_from(_requests(spark, data_dir), url_manifest(spark, data_dir),
+                            page_facts(latest_pages(spark, data_dir)),
+                            response_facts(latest_responses(spark, data_dir)))
 
 
 def totals_per_request(requests: DataFrame, book_words: DataFrame,
