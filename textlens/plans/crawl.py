@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from textlens.functions import text as tx
 from textlens.functions.html import first_block_links, first_element_text
 from textlens.sources.tables import read_table
-from textlens.sources.web import latest_pages, latest_responses, url_manifest
+from textlens.sources.web import URL_MANIFEST_SQL, latest_pages, latest_responses, url_manifest
 
 #: Download URL of a book's plain text: prefix, slug, suffix.
 TEXT_URL_PREFIX = "https://lib.example.org/texts/plain/"
@@ -192,3 +192,13 @@ def totals_per_request(requests: DataFrame, book_words: DataFrame,
     p = F.coalesce("page_words", F.lit(0)).cast("long")
     return out.select("request_id", "corpus", b.alias("book_words"), p.alias("page_words"),
                       (b + p).alias("total_words"))
+
+
+#: Manifest URLs never fetched, in SQL (DuckDB dialect).
+MISSING_PAGES_SQL = f"""
+WITH manifest AS ({URL_MANIFEST_SQL})
+SELECT url, min(request_id) AS request_id
+FROM manifest m
+WHERE NOT EXISTS (SELECT 1 FROM web_pages w WHERE w.url = m.url)
+GROUP BY url
+"""

@@ -76,3 +76,52 @@ def current_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     across all snapshots, so stale entries never win.
     Columns: name, updated_at, snapshot_id, population, cases_per_million."""
     return current_from(feed_records(spark, data_dir))
+
+
+#: Rated records of usable, distinct snapshots in SQL (DuckDB dialect): the
+#: shared first part of the extreme and ranking queries below.  A field of the
+#: wrong JSON type counts as missing, as in the DataFrame version.
+RATES_SQL = """
+WITH snaps AS (SELECT DISTINCT snapshot_id, body FROM feed_snapshots),
+valid AS (SELECT snapshot_id, body FROM snaps
+          WHERE json_valid(body) AND json_type(body, '$.data') = 'ARRAY'),
+elems AS (SELECT snapshot_id, unnest(json_extract(body, '$.data[*]')) AS e FROM valid),
+rates AS (
+  SELECT snapshot_id,
+         CASE WHEN json_type(e, '$.name') = 'VARCHAR'
+              THEN json_extract_string(e, '$.name') END AS name,
+         CASE WHEN json_type(e, '$.latest_data.calculated.cases_per_million_population')
+                   IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract_string(
+                     e, '$.latest_data.calculated.cases_per_million_population') AS DOUBLE)
+         END AS cases_per_million
+  FROM elems
+  WHERE json_type(e, '$.population') IN ('BIGINT', 'UBIGINT'))
+"""
+
+#: Per snapshot, the highest rate, in SQL (DuckDB dialect).
+HIGHEST_RATE_SQL = RATES_SQL + """
+SELECT snapshot_id, name, cases_per_million FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id
+                               ORDER BY cases_per_million DESC, name ASC) AS r
+  FROM rates WHERE cases_per_million IS NOT NULL)
+WHERE r = 1
+"""
+
+#: Per snapshot, the lowest rate, in SQL (DuckDB dialect).
+LOWEST_RATE_SQL = RATES_SQL + """
+SELECT snapshot_id, name, cases_per_million FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id
+                               ORDER BY cases_per_million ASC, name ASC) AS r
+  FROM rates WHERE cases_per_million IS NOT NULL)
+WHERE r = 1
+"""
+
+#: Every rated country of each snapshot ranked, in SQL (DuckDB dialect).
+RATE_RANKING_SQL = RATES_SQL + """
+SELECT snapshot_id,
+       CAST(row_number() OVER (PARTITION BY snapshot_id
+                               ORDER BY cases_per_million DESC, name ASC) AS INTEGER) AS rank,
+       name, cases_per_million
+FROM rates WHERE cases_per_million IS NOT NULL
+"""

@@ -56,3 +56,12 @@ def expand_ranges(ranges: DataFrame) -> DataFrame:
 def url_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplementary page URLs to crawl.  Columns: request_id, page_no, url."""
     return expand_ranges(read_table(spark, data_dir, "page_ranges"))
+
+
+#: The URL manifest in SQL (DuckDB dialect), over a ``page_ranges`` table.
+URL_MANIFEST_SQL = """
+SELECT request_id, CAST(page_no AS INTEGER) AS page_no, printf(template, page_no) AS url
+FROM (SELECT request_id, template,
+             unnest(range(first_no, first_no + greatest(page_count, 0))) AS page_no
+      FROM page_ranges)
+"""
