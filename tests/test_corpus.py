@@ -186,3 +186,15 @@ def test_language_scores_and_check(spark, tiny_dir):
     want = {c for c, g in guess.items()
             if (langs[c] == "EN" and g != "English") or (langs[c] == "PL" and g != "Polish")}
     assert {r.corpus for r in C.language_check(spark, tiny_dir).collect()} == want
+
+
+def test_duplicate_documents(spark, odd_dir):
+    import hashlib
+
+    groups = collections.defaultdict(list)
+    for d in pp.documents(odd_dir):
+        groups[(d["corpus"], hashlib.sha256(d["raw"]).hexdigest())].append(_key(d))
+    want = {k: (digest, len(v)) for (c, digest), v in groups.items() if len(v) > 1 for k in v}
+    got = {(r.origin, r.source_id, r.path): (r.digest, r.copies)
+           for r in C.duplicate_documents(spark, odd_dir).collect()}
+    assert got == want and want

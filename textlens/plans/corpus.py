@@ -435,3 +435,22 @@ def invalid_utf8_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return (raw.where(~tx.is_wellformed_utf8("content"))
             .select("corpus", *DOCUMENT_KEY,
                     tx.utf8_bad_sequences("content").alias("bad_sequences")))
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose raw bytes equal those of another document of the same
+    corpus (copied files, or a file also delivered in an archive), with the
+    SHA-256 digest and the number of copies.
+
+    Copies are counted per (corpus, digest) with partial aggregation, and the
+    small table of repeated digests is joined back to the documents, so a
+    group of copies, however large, is never gathered into one task.
+
+    Columns: corpus, origin, source_id, path, digest, copies.
+    """
+    raw = raw_documents(spark, data_dir).withColumn(
+        "digest", F.sha2(F.coalesce(F.col("content"), F.lit(b"")), 256))
+    counts = (raw.groupBy("corpus", "digest").agg(F.count(F.lit(1)).alias("copies"))
+              .where(F.col("copies") > 1))
+    return raw.join(counts, ["corpus", "digest"], "inner").select(
+        "corpus", *DOCUMENT_KEY, "digest", F.col("copies").cast("long").alias("copies"))

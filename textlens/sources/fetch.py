@@ -81,9 +81,14 @@ def save_responses(responses: DataFrame, path: str, mode: str = "append") -> Non
 
 
 def crawl_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every catalog page and numbered supplementary page URL of the crawl."""
+    """Every URL of the crawl: catalog pages, the book texts their saved
+    pages link to, and the numbered supplementary pages."""
+    from textlens.plans.crawl import link_slugs
+
     catalog = read_table(spark, data_dir, "crawl_requests").select(F.col("catalog_url").alias("url"))
-    return catalog.unionByName(url_manifest(spark, data_dir).select("url"))
+    books = link_slugs(spark, data_dir).select(F.col("text_url").alias("url"))
+    return (catalog.unionByName(books)
+            .unionByName(url_manifest(spark, data_dir).select("url")))
 
 
 def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
