@@ -154,3 +154,23 @@ def test_report_plan_runs_python_only_for_archives(spark, fixture_dir):
     top = C.top_words_by_corpus(spark, fixture_dir)
     top_plan = top._jdf.queryExecution().executedPlan().toString()
     assert top_plan.count("WindowGroupLimit") == 2  # partial before the shuffle, then final
+
+
+def test_same_report_from_files_on_disk(spark, fixture_dir, tmp_path):
+    from textlens.sources.files import corpus_documents_from_files
+    from textlens.sources.tables import read_table
+
+    root = tmp_path / "store"
+    (root / "plays" / "sub").mkdir(parents=True)
+    for name, text in [("a.txt", A_TXT), ("b.txt", B_TXT), ("notes.md", "x y"),
+                       (".hidden.txt", "x y"), ("c.TXT", "x y")]:
+        (root / "plays" / name).write_bytes(text.encode())
+    (root / "plays" / "sub" / "x.txt").write_bytes(b"x y")
+    (root / "poems.zip").write_bytes(_zip({"c.txt": C_TXT, "notes.md": "x y", "sub/x.txt": "x y"}))
+    corpora = read_table(spark, fixture_dir, "corpora")
+    docs = corpus_documents_from_files(spark, str(root), corpora)
+    assert sorted((r.corpus, r.path, r.text) for r in docs.collect()) == [
+        ("plays", "plays/a.txt", A_TXT), ("plays", "plays/b.txt", B_TXT), ("poems", "c.txt", C_TXT)]
+    from_files = C.profile_from(docs, corpora, read_table(spark, fixture_dir, "lexicon"))
+    from_tables = C.corpus_profile(spark, fixture_dir)
+    assert sorted(map(str, from_files.collect())) == sorted(map(str, from_tables.collect()))

@@ -176,17 +176,21 @@ def _statistics_parts(docs: DataFrame, corpora: DataFrame, nouns: DataFrame,
     return terms, report
 
 
+def statistics_from(docs: DataFrame, corpora: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The statistics report over any document table (``corpus``, ``text``)."""
+    nouns = lx.language_rule_nouns(lexicon)
+    _, report = _statistics_parts(docs, corpora, nouns, [fq.TOKENS, fq.WORD])
+    return report
+
+
 def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus: total single-space tokens, the ten most frequent words and
     the three most frequent nouns among the top hundred (language rule).
 
     Columns: corpus, total_tokens, top_words, top_nouns.
     """
-    corpora = _catalog(spark, data_dir)
-    nouns = lx.language_rule_nouns(read_table(spark, data_dir, "lexicon"))
-    _, report = _statistics_parts(corpus_documents(spark, data_dir), corpora, nouns,
-                                  [fq.TOKENS, fq.WORD])
-    return report
+    return statistics_from(corpus_documents(spark, data_dir), _catalog(spark, data_dir),
+                           read_table(spark, data_dir, "lexicon"))
 
 
 def author_statistics(spark: SparkSession, data_dir: str, corpus: str,
@@ -216,9 +220,14 @@ def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: corpus, total_tokens, top_words, top_nouns, length_classes,
     top_chars, polish_score, english_score, language.
     """
-    corpora = _catalog(spark, data_dir)
-    nouns = lx.language_rule_nouns(read_table(spark, data_dir, "lexicon"))
-    terms, report = _statistics_parts(corpus_documents(spark, data_dir), corpora, nouns,
+    return profile_from(corpus_documents(spark, data_dir), _catalog(spark, data_dir),
+                        read_table(spark, data_dir, "lexicon"))
+
+
+def profile_from(docs: DataFrame, corpora: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The profile report over any document table (``corpus``, ``text``)."""
+    nouns = lx.language_rule_nouns(lexicon)
+    terms, report = _statistics_parts(docs, corpora, nouns,
                                       [fq.TOKENS, fq.WORD, fq.CLASS, fq.CHAR])
     classes = (terms.where(F.col("kind") == fq.CLASS)
                .withColumn("ord", F.array_position(

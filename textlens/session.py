@@ -8,14 +8,17 @@ from pyspark.sql import SparkSession
 
 #: Settings the jobs are designed for.  AQE re-plans joins from measured sizes
 #: (a side is broadcast only when it is measured below the threshold) and
-#: splits skewed shuffle partitions; small Arrow batches keep whole archives
-#: and pages from piling up in one Python worker batch.
+#: splits skewed shuffle partitions; Arrow batches bounded in rows and bytes
+#: keep whole archives and pages from piling up in one Python worker batch,
+#: and large variable-width Arrow types let a single member exceed 2 GB.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    "spark.sql.execution.arrow.useLargeVarTypes": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -87,29 +87,47 @@ ARCHIVE_ENTRY_SCHEMA = T.StructType([
 ])
 
 
+#: Upper bound of member bytes in one output batch of the unpacking step.
+UNZIP_CHUNK_BYTES = 64 * 1024 * 1024
+
+
 def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One output row per top-level ``.txt`` member of each archive, read from
     memory (nothing is extracted to disk).  An archive that cannot be opened
     gives one row with ``readable`` false and no member; a readable archive
     without text members gives one row with ``readable`` true and no member,
-    so that every archive is accounted for."""
+    so that every archive is accounted for.
+
+    Members are read one at a time and emitted in chunks of at most
+    :data:`UNZIP_CHUNK_BYTES`, so a large archive never has all of its
+    uncompressed text in memory at once."""
+    columns = [f.name for f in ARCHIVE_ENTRY_SCHEMA.fields]
     for batch in batches:
-        out = []
         for archive_id, corpus, url, content in zip(
                 batch["archive_id"], batch["corpus"], batch["url"], batch["content"]):
             base = {"archive_id": archive_id, "corpus": corpus, "url": url}
             try:
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    members = [(info.filename, zf.read(info)) for info in zf.infolist()
-                               if not info.is_dir() and is_top_level_text_name(info.filename)]
+                zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
+                infos = [i for i in zf.infolist()
+                         if not i.is_dir() and is_top_level_text_name(i.filename)]
             except Exception:
-                out.append({**base, "readable": False, "member": None, "content": None})
+                yield pd.DataFrame([{**base, "readable": False, "member": None,
+                                     "content": None}], columns=columns)
+                continue
+            if not infos:
+                yield pd.DataFrame([{**base, "readable": True, "member": None,
+                                     "content": None}], columns=columns)
                 continue
-            if not members:
-                out.append({**base, "readable": True, "member": None, "content": None})
-            for name, data in members:
-                out.append({**base, "readable": True, "member": name, "content": data})
-        yield pd.DataFrame(out, columns=[f.name for f in ARCHIVE_ENTRY_SCHEMA.fields])
+            out, size = [], 0
+            for info in infos:
+                data = zf.read(info)
+                out.append({**base, "readable": True, "member": info.filename, "content": data})
+                size += len(data)
+                if size >= UNZIP_CHUNK_BYTES:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, size = [], 0
+            if out:
+                yield pd.DataFrame(out, columns=columns)
 
 
 def archive_entries(archives: DataFrame) -> DataFrame:
