@@ -198,3 +198,23 @@ def test_duplicate_documents(spark, odd_dir):
     got = {(r.origin, r.source_id, r.path): (r.digest, r.copies)
            for r in C.duplicate_documents(spark, odd_dir).collect()}
     assert got == want and want
+
+
+def test_corpus_growth(spark, odd_dir):
+    import datetime
+    corpora = {c["corpus"]: c for c in pp.table(odd_dir, "corpora")}
+    want = collections.Counter()
+    tokens = collections.Counter()
+    for f in pp.table(odd_dir, "book_files"):
+        c = corpora.get(f["corpus"])
+        if c is None or not f["path"].startswith(c["folder"]):
+            continue
+        if not pp._top_level(f["path"][len(c["folder"]):]):
+            continue
+        m = f["modified_at"].astimezone(datetime.timezone.utc)
+        key = (f["corpus"], f"{m.year:04d}-{m.month:02d}")
+        want[key] += 1
+        tokens[key] += len(pp.tokens((f["content"] or b"").decode("utf-8", "replace")))
+    got = {(r.corpus, r.month): (r.documents, r.tokens)
+           for r in C.corpus_growth(spark, odd_dir).collect()}
+    assert got == {k: (want[k], tokens[k]) for k in want}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import json
+from datetime import timezone
 
 import pytest
 
@@ -141,3 +142,22 @@ def test_feed_edge_cases(spark):
     assert [(r.name, r.cases_per_million) for r in feed.extremes_from(rates, False).collect()] == [("D", 0.0)]
     reasons = {r.snapshot_id: r.reason for r in quarantine_from(df).collect()}
     assert reasons == {2: "no_data", 3: "invalid_json", 4: "no_data", 5: "no_data", 6: "invalid_json"}
+
+
+def test_country_rate_history(spark):
+    import os
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    recs = [r for r in pp.feed_records(d) if r["population"] is not None and r["updated_at"] is not None]
+    by_name = collections.defaultdict(dict)
+    for r in recs:
+        by_name[r["name"]][(r["updated_at"], r["snapshot_id"])] = r["cases_per_million"]
+    rows = feed.country_rate_history(spark, d).collect()
+    assert len(rows) == sum(len(v) for v in by_name.values())
+    for r in rows:
+        hist = sorted(by_name[r.name].items())
+        keys = [k for k, _ in hist]
+        i = keys.index((r.updated_at.replace(tzinfo=timezone.utc), r.snapshot_id))
+        prev = hist[i - 1][1] if i else None
+        cur = hist[i][1]
+        want = None if prev is None or cur is None else cur - prev
+        assert r.change == want

@@ -19,9 +19,9 @@ from textlens.operators import frequency as fq
 from textlens.operators import language as lg
 from textlens.operators import lexicon as lx
 from textlens.operators.ranking import full_rank, ranked_list, top_k
-from textlens.sources.documents import DOCUMENT_KEY, corpus_documents, raw_documents
+from textlens.sources.documents import DOCUMENT_KEY, corpus_documents, folder_files, raw_documents
 from textlens.session import materialize
-from textlens.sources.tables import read_table
+from textlens.sources.tables import read_table, spread
 
 TOP_WORDS = 10
 NOUN_POOL = 100
@@ -463,3 +463,17 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
               .where(F.col("copies") > 1))
     return raw.join(counts, ["corpus", "digest"], "inner").select(
         "corpus", *DOCUMENT_KEY, "digest", F.col("copies").cast("long").alias("copies"))
+
+
+def corpus_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per corpus and calendar month (UTC, as ``yyyy-MM``) of the files'
+    modification time, how many folder documents arrived and how many
+    single-space tokens they hold, to see when a corpus grew.
+    Columns: corpus, month, documents, tokens."""
+    files = folder_files(read_table(spark, data_dir, "corpora"),
+                         spread(read_table(spark, data_dir, "book_files")))
+    text = tx.decode_utf8("content")
+    # the month of the UTC wall clock, whatever the session time zone
+    month = F.date_format(F.to_utc_timestamp("modified_at", F.current_timezone()), "yyyy-MM")
+    return (files.groupBy("corpus", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("documents"), F.sum(tx.token_count(text)).alias("tokens")))

@@ -125,3 +125,23 @@ SELECT snapshot_id,
        name, cases_per_million
 FROM rates WHERE cases_per_million IS NOT NULL
 """
+
+
+def country_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's rate in every usable snapshot, in time order, with the
+    change since its previous record.  One row per country record that has a
+    population and an update time; ``change`` is NULL for a country's first
+    record or when either rate is NULL.
+
+    A country's history holds one row per snapshot, so the per-country window
+    is bounded by the number of feed fetches, not by the data volume.
+
+    Columns: name, updated_at, snapshot_id, cases_per_million, change.
+    """
+    recs = (feed_records(spark, data_dir)
+            .where(F.col("population").isNotNull() & F.col("updated_at").isNotNull())
+            .dropDuplicates(["name", "updated_at", "snapshot_id"]))
+    w = Window.partitionBy("name").orderBy("updated_at", "snapshot_id")
+    prev = F.lag("cases_per_million").over(w)
+    return recs.select("name", "updated_at", "snapshot_id", "cases_per_million",
+                       (F.col("cases_per_million") - prev).alias("change"))

@@ -27,7 +27,6 @@ from textlens.session import ship_package
 from textlens.sources.tables import read_table, spread
 
 DOCUMENT_KEY = ["origin", "source_id", "path"]
-DOCUMENT_COLUMNS = ["corpus", "lang", "origin", "source_id", "path", "text"]
 
 
 def is_top_level_text_name(name: str) -> bool:

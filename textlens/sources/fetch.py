@@ -21,7 +21,6 @@ from datetime import datetime, timezone
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from textlens.session import new_work_path, ship_package
 from textlens.sources.tables import SCHEMAS, read_table
