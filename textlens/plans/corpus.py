@@ -148,15 +148,22 @@ def _empty(type_name: str):
 
 def _statistics_parts(docs: DataFrame, corpora: DataFrame, nouns: DataFrame,
                       kinds: list[str]) -> tuple[DataFrame, DataFrame]:
-    """One scan of the documents: ``(terms, report)`` where ``terms`` holds the
-    per-corpus counts of every requested kind and ``report`` has
-    corpus, total_tokens, top_words, top_nouns for each catalog row."""
-    terms = materialize(fq.term_counts(docs, ["corpus"], kinds))
+    """One scan of the documents: ``(terms, report)`` where ``terms`` holds,
+    per corpus and kind, the first :data:`NOUN_POOL` terms by count with their
+    ``rank``, and ``report`` has corpus, total_tokens, top_words, top_nouns
+    for each catalog row.
+
+    Only that head of the term table is kept: a top-k per corpus and kind,
+    limited in each task before the shuffle, is checkpointed once (a few
+    hundred rows per corpus, however large the vocabulary) and every branch
+    of the report reads it."""
+    counts = fq.term_counts(docs, ["corpus"], kinds)
+    terms = materialize(top_k(counts, ["corpus", "kind"], [F.desc("n"), F.asc("term")],
+                              NOUN_POOL))
     totals = (terms.where(F.col("kind") == fq.TOKENS)
               .select("corpus", F.col("n").alias("total_tokens")))
-    words = (terms.where(F.col("kind") == fq.WORD)
-             .select("corpus", F.col("term").alias("word"), "n"))
-    pool = top_k(words, ["corpus"], by_count(), NOUN_POOL)
+    pool = (terms.where(F.col("kind") == fq.WORD)
+            .select("corpus", F.col("term").alias("word"), "n", "rank"))
     top10 = ranked_list(pool.where(F.col("rank") <= TOP_WORDS), ["corpus"], "rank",
                         F.col("word"), "top_words")
     langs = corpora.select("corpus", "lang").where(F.col("lang").isNotNull())
@@ -235,9 +242,8 @@ def profile_from(docs: DataFrame, corpora: DataFrame, lexicon: DataFrame) -> Dat
     class_lists = ranked_list(classes, ["corpus"], "ord",
                               F.struct(F.col("term").alias("class"), F.col("n")),
                               "length_classes")
-    chars = (terms.where(F.col("kind") == fq.CHAR)
-             .select("corpus", F.col("term").alias("ch"), "n"))
-    top6 = top_k(chars, ["corpus"], [F.desc("n"), F.asc("ch")], lg.TOP_CHARS)
+    top6 = (terms.where((F.col("kind") == fq.CHAR) & (F.col("rank") <= lg.TOP_CHARS))
+            .select("corpus", F.col("term").alias("ch"), "n", "rank"))
     char_lists = ranked_list(top6, ["corpus"], "rank", F.col("ch"), "top_chars")
     out = (report.join(class_lists, "corpus", "left").join(char_lists, "corpus", "left")
            .withColumn("length_classes",
