@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textlens.operators.frequency import word_counts
-from textlens.session import materialize, new_work_path
+from textlens.session import hadoop_fs, materialize, new_work_path
 from textlens.sources.documents import folder_documents_from
 from textlens.sources.tables import read_table, spread
 
@@ -32,14 +32,8 @@ COUNTS = T.StructType([T.StructField("corpus", T.StringType()),
 PROCESSED = T.StructType([T.StructField("file_id", T.LongType())])
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def committed_versions(spark: SparkSession, store: str) -> list[int]:
-    fs, p = _fs(spark, f"{store}/commits")
+    fs, p = hadoop_fs(spark, f"{store}/commits")
     if not fs.exists(p):
         return []
     return sorted(int(s.getPath().getName()) for s in fs.listStatus(p)
@@ -82,7 +76,7 @@ def update_word_counts(spark: SparkSession, store: str, corpora: DataFrame,
     target = f"{store}/versions/v={nxt}"
     merged.write.mode("overwrite").parquet(f"{target}/counts")
     done.unionByName(new_ids).write.mode("overwrite").parquet(f"{target}/processed")
-    fs, p = _fs(spark, f"{store}/commits/{nxt}")
+    fs, p = hadoop_fs(spark, f"{store}/commits/{nxt}")
     fs.create(p, True).close()
     return nxt
 

@@ -104,3 +104,17 @@ def materialize(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def hadoop_fs(spark: SparkSession, path: str):
+    """``(FileSystem, Path)`` of a storage path, through the session's Hadoop
+    configuration, for existence checks, listings and small marker files on
+    any storage Spark can read."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_fs(spark, path)
+    return bool(fs.exists(p))

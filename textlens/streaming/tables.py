@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textlens.operators.ranking import top_k
+from textlens.session import path_exists
 from textlens.sources.tables import SCHEMAS
 
 BATCH = "_batch"
@@ -34,12 +35,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None =
     return reader.parquet(folder)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class KeyedTable:
     """An upsert table keyed by ``keys`` (see module docstring)."""
 
