@@ -1,58 +1,91 @@
-"""Language models from character frequencies, with Spark ML.
-
-A document's features are the relative frequencies of its lower-cased letters
-(Unicode ``L*``) and letter pairs: a ``CountVectorizer`` learns the most
-common ones over the corpus, and an L1 ``Normalizer`` turns counts into
-shares, so long and short texts compare.  Fitting and scoring are
-distributed Spark ML stages; only the small vocabulary and the model
-coefficients live on the driver.
+"""Language models from letter frequencies, with Spark ML.
+
+A document's profile is the share of each of the most common letter grams
+(lower-cased Unicode letters, ``L*``, and adjacent letter pairs that do not
+cross a non-letter) among its grams.  Profiles are built JVM-side:
+
+1. every document's grams are exploded and counted per document, with
+   partial aggregation before the shuffle;
+2. the ``vocabulary`` most common grams over all documents are chosen (a
+   bounded table, broadcast to the join);
+3. each document's counts become a fixed-length vector of shares.
+
+Only the vector table - one row per document, ``vocabulary`` doubles wide -
+is stored for the model's iterations; per-document gram arrays never are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, Normalizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.session import materialize
+
 #: Letters a document needs before it is classified.
 MIN_LETTERS = 200
-#: Size of the learned letter and letter-pair vocabulary.
+#: Number of letter grams in a profile.
 VOCABULARY = 400
 
 
-def letter_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``letters``: the document's lower-cased letters and adjacent letter
-    pairs (pairs do not cross non-letters), and ``n_letters``."""
-    low = F.lower(F.col(text_col))
+def letter_grams(text: F.Column) -> F.Column:
+    """Lower-cased letters and adjacent letter pairs of a text."""
+    low = F.lower(text)
     singles = F.regexp_extract_all(low, F.lit(r"\p{L}"), 0)
     pairs = F.regexp_extract_all(low, F.lit(r"(?=(\p{L}\p{L}))"), 1)
-    return docs.withColumn("letters", F.concat(singles, pairs)).withColumn(
-        "n_letters", F.regexp_count(F.col(text_col), F.lit(r"\p{L}")))
+    return F.concat(singles, pairs)
 
 
-def _feature_stages() -> list:
-    return [CountVectorizer(inputCol="letters", outputCol="counts", vocabSize=VOCABULARY,
-                            minDF=2.0),
-            Normalizer(inputCol="counts", outputCol="features", p=1.0)]
+def letter_profiles(docs: DataFrame, keys: Sequence[str], text_col: str = "text",
+                    vocabulary: int = VOCABULARY, min_letters: int = MIN_LETTERS) -> DataFrame:
+    """``keys`` plus ``n_letters`` and ``features`` (a vector of gram shares)
+    for every document with at least ``min_letters`` letters."""
+    keys = list(keys)
+    docs = docs.select(*keys, F.regexp_count(F.col(text_col), F.lit(r"\p{L}")).alias("n_letters"),
+                       text_col).where(F.col("n_letters") >= min_letters)
+    grams = docs.select(*keys, "n_letters", F.explode(letter_grams(F.col(text_col))).alias("g"))
+    # read twice (vocabulary and vectors), so stored once
+    counts = materialize(grams.groupBy(*keys, "n_letters", "g").agg(F.count(F.lit(1)).alias("c")))
+    top = (counts.groupBy("g").agg(F.sum("c").alias("total"))
+           .orderBy(F.desc("total"), F.asc("g")).limit(vocabulary))
+    vocab = top.select("g", (F.row_number().over(Window.orderBy(F.desc("total"), F.asc("g")))
+                             - 1).alias("idx"))
+    per_doc = (counts.join(F.broadcast(vocab), "g", "inner")
+               .groupBy(*keys, "n_letters")
+               .agg(F.map_from_entries(F.collect_list(F.struct("idx", "c"))).alias("m"),
+                    F.sum("c").alias("total")))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(vocabulary - 1)),
+                        lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("double")
+                        / F.col("total"))
+    return per_doc.select(*keys, "n_letters", array_to_vector(dense).alias("features"))
 
 
-def fit_language_classifier(labelled: DataFrame, label_col: str = "lang") -> PipelineModel:
-    """Fit letters -> shares -> multinomial logistic regression on documents
-    with a known ``label_col``."""
+def fit_language_classifier(profiles: DataFrame, label_col: str = "lang") -> PipelineModel:
+    """Multinomial logistic regression from profiles to ``label_col``; the
+    fitted model adds ``predicted`` (the label value)."""
     indexer = StringIndexer(inputCol=label_col, outputCol="label", handleInvalid="skip")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200,
-                            regParam=1e-4, family="multinomial")
-    pipe = Pipeline(stages=_feature_stages() + [indexer, lr])
-    model = pipe.fit(labelled)
-    labels = model.stages[2].labels
-    to_code = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel(stages=model.stages + [to_code])
-
-
-def fit_letter_clusters(docs: DataFrame, k: int, seed: int = 7) -> PipelineModel:
-    """Fit letters -> shares -> k-means with ``k`` clusters."""
-    km = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed)
-    return Pipeline(stages=_feature_stages() + [km]).fit(docs)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
+                            regParam=1e-3, family="multinomial")
+    model = Pipeline(stages=[indexer, lr]).fit(profiles)
+    to_code = IndexToString(inputCol="prediction", outputCol="predicted",
+                            labels=model.stages[0].labels)
+    return PipelineModel(stages=model.stages[1:] + [to_code])
+
+
+def fit_letter_clusters(profiles: DataFrame, k: int, seeds: Sequence[int] = (1, 7, 42)):
+    """k-means with ``k`` clusters over profiles, restarted from several
+    seeds; the fit with the lowest within-cluster cost is kept (a single
+    start can settle in a poor local optimum).  The model adds ``cluster``."""
+    best = None
+    for seed in seeds:
+        model = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed,
+                       maxIter=50).fit(profiles)
+        if best is None or model.summary.trainingCost < best.summary.trainingCost:
+            best = model
+    return best

@@ -16,27 +16,29 @@ LANGUAGE_CODES = ("EN", "PL", "DE", "CS")
 CLUSTERS = 4
 
 
-def _letter_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = corpus_documents(spark, data_dir).select("corpus", "lang", *DOCUMENT_KEY, "text")
-    feats = classify.letter_features(docs).where(F.col("n_letters") >= classify.MIN_LETTERS)
-    return materialize(feats.drop("text"))
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letter profiles of every document with enough letters, stored once for
+    the model's iterations and the scoring pass."""
+    docs = corpus_documents(spark, data_dir)
+    return materialize(classify.letter_profiles(docs, ["corpus", "lang", *DOCUMENT_KEY]))
 
 
 def language_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on documents of corpora configured as EN, PL, DE or CS, save the
     model to the work folder and label every document with at least 200
     letters.  Columns: corpus, origin, source_id, path, predicted."""
-    docs = _letter_docs(spark, data_dir)
-    model = classify.fit_language_classifier(docs.where(F.col("lang").isin(*LANGUAGE_CODES)))
+    profiles = _profiles(spark, data_dir)
+    model = classify.fit_language_classifier(
+        profiles.where(F.col("lang").isin(*LANGUAGE_CODES)))
     model.write().overwrite().save(new_work_path(spark, "language_classifier") + "/model")
-    return model.transform(docs).select("corpus", *DOCUMENT_KEY, "predicted")
+    return model.transform(profiles).select("corpus", *DOCUMENT_KEY, "predicted")
 
 
 def letter_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents with at least 200 letters into clusters of similar
     letter profiles, without labels.
     Columns: corpus, lang, origin, source_id, path, cluster."""
-    docs = _letter_docs(spark, data_dir)
-    model = classify.fit_letter_clusters(docs, CLUSTERS)
-    return model.transform(docs).select("corpus", "lang", *DOCUMENT_KEY,
-                                        F.col("cluster").cast("int").alias("cluster"))
+    profiles = _profiles(spark, data_dir)
+    model = classify.fit_letter_clusters(profiles, CLUSTERS)
+    return model.transform(profiles).select("corpus", "lang", *DOCUMENT_KEY,
+                                            F.col("cluster").cast("int").alias("cluster"))
