@@ -415,10 +415,14 @@ def header_stripped_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus, the whitespace-word counts of header-stripped documents,
-    merged by adding per-document counts.  Columns: corpus, word, n."""
-    per_doc = fq.whitespace_word_counts(header_stripped_text(spark, data_dir),
-                                        ["corpus", *DOCUMENT_KEY])
-    return fq.merge_counts(per_doc, keys=["corpus"])
+    merged by adding per-document counts.  Columns: corpus, word, n.
+
+    Adding counts is associative, so the merge is one aggregation on corpus
+    and word: each task's partial aggregate is the merged table of the
+    documents it read, and the final aggregate adds those tables - one
+    shuffle instead of a per-document table followed by a second one.
+    """
+    return fq.whitespace_word_counts(header_stripped_text(spark, data_dir), ["corpus"])
 
 
 def document_language_guess(spark: SparkSession, data_dir: str) -> DataFrame:
