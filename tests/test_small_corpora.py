@@ -41,8 +41,8 @@ def _zip(members: dict[str, str]) -> bytes:
 
 
 @pytest.fixture(scope="module")
-def fixture_dir(tmp_path_factory):
-    d = tmp_path_factory.mktemp("fixture-corpora")
+def made_dir(tmp_path_factory):
+    d = tmp_path_factory.mktemp("small-corpora")
     ts = pa.timestamp("us", tz="UTC")
     pq.write_table(pa.table({
         "corpus": ["plays", "poems", "empty"], "author": ["W", "A", "N"],
@@ -71,15 +71,15 @@ def fixture_dir(tmp_path_factory):
     return str(d)
 
 
-def test_documents_from_folder_and_archive(spark, fixture_dir):
-    docs = {(r.origin, r.path): r.text for r in D.corpus_documents(spark, fixture_dir).collect()}
+def test_documents_from_folder_and_archive(spark, made_dir):
+    docs = {(r.origin, r.path): r.text for r in D.corpus_documents(spark, made_dir).collect()}
     assert docs == {("folder", "plays/a.txt"): A_TXT, ("folder", "plays/b.txt"): B_TXT,
                     ("archive", "c.txt"): C_TXT}
-    assert [r.archive_id for r in D.unreadable_archives(spark, fixture_dir).collect()] == [11]
+    assert [r.archive_id for r in D.unreadable_archives(spark, made_dir).collect()] == [11]
 
 
-def test_profile_answers(spark, fixture_dir):
-    rows = {r.corpus: r for r in C.corpus_profile(spark, fixture_dir).collect()}
+def test_profile_answers(spark, made_dir):
+    rows = {r.corpus: r for r in C.corpus_profile(spark, made_dir).collect()}
     plays, poems, empty = rows["plays"], rows["poems"], rows["empty"]
     assert plays.total_tokens == 14 and poems.total_tokens == 7
     assert plays.top_words[:2] == ["king", "the"]
@@ -104,24 +104,24 @@ def test_profile_answers(spark, fixture_dir):
     (C.nouns_first_sense, ["king", "crown"], ["pan"]),
     (C.nouns_first_pos, ["king", "a", "crown"], ["oczy", "pan", "ziemi"]),
 ])
-def test_noun_rules(spark, fixture_dir, job, plays, poems):
+def test_noun_rules(spark, made_dir, job, plays, poems):
     got = {}
-    for r in job(spark, fixture_dir).orderBy("corpus", "rank").collect():
+    for r in job(spark, made_dir).orderBy("corpus", "rank").collect():
         got.setdefault(r.corpus, []).append(r.word)
     assert got == {"plays": plays, "poems": poems}
 
 
-def test_author_statistics_language_code(spark, fixture_dir):
-    pl = C.author_statistics(spark, fixture_dir, "plays", "PL").collect()
+def test_author_statistics_language_code(spark, made_dir):
+    pl = C.author_statistics(spark, made_dir, "plays", "PL").collect()
     assert len(pl) == 1 and pl[0].top_nouns == [] and pl[0].lang_code == "PL"
-    en = C.author_statistics(spark, fixture_dir, "plays", "EN").collect()[0]
+    en = C.author_statistics(spark, made_dir, "plays", "EN").collect()[0]
     assert [x.word for x in en.top_nouns] == ["king", "crown"]
-    assert C.author_statistics(spark, fixture_dir, "nobody", "EN").count() == 0
+    assert C.author_statistics(spark, made_dir, "nobody", "EN").count() == 0
 
 
-def test_vocabulary_report_glues_lines(spark, fixture_dir, tmp_path):
+def test_vocabulary_report_glues_lines(spark, made_dir, tmp_path):
     header = "".join(f"h{i}\n" for i in range(8))
-    rows = D.corpus_documents(spark, fixture_dir).limit(1).withColumn(
+    rows = D.corpus_documents(spark, made_dir).limit(1).withColumn(
         "text", F.lit(header + "The king\nis here, the\nend"))
     from textlens.functions.text import strip_header
     assert rows.select(strip_header("text").alias("t")).first().t == "The kingis here, theend"
@@ -143,20 +143,20 @@ def test_full_rank_is_partition_independent(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-def test_report_plan_runs_python_only_for_archives(spark, fixture_dir):
+def test_report_plan_runs_python_only_for_archives(spark, made_dir):
     from textlens.operators import frequency as fq
 
-    terms = fq.term_counts(D.corpus_documents(spark, fixture_dir), ["corpus"],
+    terms = fq.term_counts(D.corpus_documents(spark, made_dir), ["corpus"],
                            [fq.TOKENS, fq.WORD, fq.CLASS, fq.CHAR])
     plan = terms._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    top = C.top_words_by_corpus(spark, fixture_dir)
+    top = C.top_words_by_corpus(spark, made_dir)
     top_plan = top._jdf.queryExecution().executedPlan().toString()
     assert top_plan.count("WindowGroupLimit") == 2  # partial before the shuffle, then final
 
 
-def test_same_report_from_files_on_disk(spark, fixture_dir, tmp_path):
+def test_same_report_from_files_on_disk(spark, made_dir, tmp_path):
     from textlens.sources.files import corpus_documents_from_files
     from textlens.sources.tables import read_table
 
@@ -167,10 +167,10 @@ def test_same_report_from_files_on_disk(spark, fixture_dir, tmp_path):
         (root / "plays" / name).write_bytes(text.encode())
     (root / "plays" / "sub" / "x.txt").write_bytes(b"x y")
     (root / "poems.zip").write_bytes(_zip({"c.txt": C_TXT, "notes.md": "x y", "sub/x.txt": "x y"}))
-    corpora = read_table(spark, fixture_dir, "corpora")
+    corpora = read_table(spark, made_dir, "corpora")
     docs = corpus_documents_from_files(spark, str(root), corpora)
     assert sorted((r.corpus, r.path, r.text) for r in docs.collect()) == [
         ("plays", "plays/a.txt", A_TXT), ("plays", "plays/b.txt", B_TXT), ("poems", "c.txt", C_TXT)]
-    from_files = C.profile_from(docs, corpora, read_table(spark, fixture_dir, "lexicon"))
-    from_tables = C.corpus_profile(spark, fixture_dir)
+    from_files = C.profile_from(docs, corpora, read_table(spark, made_dir, "lexicon"))
+    from_tables = C.corpus_profile(spark, made_dir)
     assert sorted(map(str, from_files.collect())) == sorted(map(str, from_tables.collect()))
