@@ -150,6 +150,8 @@ def test_report_plan_runs_python_only_for_archives(spark, made_dir):
                            [fq.TOKENS, fq.WORD, fq.CLASS, fq.CHAR])
     plan = terms._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan
+    # counts are combined in each task before the shuffle
+    assert plan.index("partial_sum") > plan.index("Exchange hashpartitioning")
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     top = C.top_words_by_corpus(spark, made_dir)
     top_plan = top._jdf.queryExecution().executedPlan().toString()
@@ -174,3 +176,12 @@ def test_same_report_from_files_on_disk(spark, made_dir, tmp_path):
     from_files = C.profile_from(docs, corpora, read_table(spark, made_dir, "lexicon"))
     from_tables = C.corpus_profile(spark, made_dir)
     assert sorted(map(str, from_files.collect())) == sorted(map(str, from_tables.collect()))
+
+
+def test_line_scan_keeps_blank_lines(spark, tmp_path):
+    from textlens.sources.files import read_lines
+
+    (tmp_path / "t.txt").write_bytes(b"one\n\n  \nfour")
+    rows = read_lines(spark, str(tmp_path / "t.txt")).collect()
+    assert [r.line for r in rows] == ["one", "", "  ", "four"]
+    assert all(r.path.endswith("t.txt") for r in rows)

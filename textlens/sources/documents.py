@@ -201,5 +201,6 @@ def corpus_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_documents(docs: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Sink: write a document table as Parquet partitioned by corpus, so later
-    jobs prune to the corpora they read."""
-    docs.write.mode(mode).partitionBy("corpus").parquet(path)
+    jobs prune to the corpora they read.  The rows are rebalanced by corpus
+    first, so adaptive execution splits a hot corpus over several writers."""
+    docs.hint("rebalance", "corpus").write.mode(mode).partitionBy("corpus").parquet(path)
