@@ -53,3 +53,15 @@ def test_letter_clusters_follow_languages(spark, small_dir):
     # each configured language falls almost entirely into one cluster
     for counts in by_lang.values():
         assert max(counts) >= 0.9 * sum(counts)
+
+
+def test_profiles_keep_documents_outside_the_vocabulary(spark):
+    from textlens.operators import classify
+
+    # made-up texts: many Latin documents and one Greek-only document
+    rows = [(i, "abc def " * 40) for i in range(5)] + [(99, "αβγ δεζ " * 40)]
+    docs = spark.createDataFrame(rows, "doc long, text string")
+    prof = classify.letter_profiles(docs, ["doc"], vocabulary=6, min_letters=10)
+    got = {r.doc: r.features for r in prof.collect()}
+    assert set(got) == {0, 1, 2, 3, 4, 99}
+    assert sum(got[99]) == 0.0 and abs(sum(got[0]) - 1.0) < 1e-9

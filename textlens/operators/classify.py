@@ -56,13 +56,18 @@ def letter_profiles(docs: DataFrame, keys: Sequence[str], text_col: str = "text"
            .orderBy(F.desc("total"), F.asc("g")).limit(vocabulary))
     vocab = top.select("g", (F.row_number().over(Window.orderBy(F.desc("total"), F.asc("g")))
                              - 1).alias("idx"))
-    per_doc = (counts.join(F.broadcast(vocab), "g", "inner")
+    # a left join keeps documents none of whose grams is in the vocabulary
+    # (their profile is all zeros)
+    known = F.col("idx").isNotNull()
+    per_doc = (counts.join(F.broadcast(vocab), "g", "left")
                .groupBy(*keys, "n_letters")
-               .agg(F.map_from_entries(F.collect_list(F.struct("idx", "c"))).alias("m"),
-                    F.sum("c").alias("total")))
+               .agg(F.map_from_entries(F.collect_list(
+                        F.when(known, F.struct("idx", "c")))).alias("m"),
+                    F.coalesce(F.sum(F.when(known, F.col("c"))), F.lit(0)).alias("total")))
     dense = F.transform(F.sequence(F.lit(0), F.lit(vocabulary - 1)),
-                        lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("double")
-                        / F.col("total"))
+                        lambda i: F.when(F.col("total") > 0,
+                                         F.coalesce(F.col("m")[i], F.lit(0)).cast("double")
+                                         / F.col("total")).otherwise(F.lit(0.0)))
     return per_doc.select(*keys, "n_letters", array_to_vector(dense).alias("features"))
 
 
