@@ -11,7 +11,7 @@ count descending and then by the term in code-point order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions import text as tx
@@ -146,48 +146,63 @@ def _empty(type_name: str):
     return F.array().cast(type_name)
 
 
+def _ranked_pick(kind: str, max_rank: int, order: Column, item: Column) -> Column:
+    """Aggregate: the ``item`` of rows of ``kind`` with rank up to
+    ``max_rank``, as an array sorted by ``order`` (at most ``max_rank``
+    entries per group, so the collected list is bounded)."""
+    hit = (F.col("kind") == kind) & (F.col("rank") <= max_rank)
+    picked = F.sort_array(F.collect_list(F.when(hit, F.struct(order.alias("o"), item.alias("v")))))
+    return F.transform(picked, lambda e: e["v"])
+
+
 def _statistics_parts(docs: DataFrame, corpora: DataFrame, nouns: DataFrame,
-                      kinds: list[str]) -> tuple[DataFrame, DataFrame]:
-    """One scan of the documents: ``(terms, report)`` where ``terms`` holds,
-    per corpus and kind, the first :data:`NOUN_POOL` terms by count with their
-    ``rank``, and ``report`` has corpus, total_tokens, top_words, top_nouns
-    for each catalog row.
+                      kinds: list[str], profile: bool = False) -> DataFrame:
+    """One scan of the documents, reported per catalog row: corpus,
+    total_tokens, top_words, top_nouns and, with ``profile``, length_classes
+    and top_chars.
 
-    Only that head of the term table is kept: a top-k per corpus and kind,
+    Only the head of the term table is kept: a top-k per corpus and kind,
     limited in each task before the shuffle, is checkpointed once (a few
-    hundred rows per corpus, however large the vocabulary) and every branch
-    of the report reads it."""
+    hundred rows per corpus, however large the vocabulary).  All lists but
+    the nouns come from one aggregation of that head per corpus; the nouns
+    join the word pool with the lexicon."""
     counts = fq.term_counts(docs, ["corpus"], kinds)
     terms = materialize(top_k(counts, ["corpus", "kind"], [F.desc("n"), F.asc("term")],
                               NOUN_POOL))
-    totals = (terms.where(F.col("kind") == fq.TOKENS)
-              .select("corpus", F.col("n").alias("total_tokens")))
+    lists = [F.max(F.when(F.col("kind") == fq.TOKENS, F.col("n"))).alias("total_tokens"),
+             _ranked_pick(fq.WORD, TOP_WORDS, F.col("rank"), F.col("term")).alias("top_words")]
+    if profile:
+        class_order = F.array_position(F.array(*[F.lit(c) for c in tx.LENGTH_CLASSES]),
+                                       F.col("term"))
+        lists += [
+            _ranked_pick(fq.CLASS, len(tx.LENGTH_CLASSES), class_order,
+                         F.struct(F.col("term").alias("class"), F.col("n"))).alias("length_classes"),
+            _ranked_pick(fq.CHAR, lg.TOP_CHARS, F.col("rank"), F.col("term")).alias("top_chars")]
+    per_corpus = terms.groupBy("corpus").agg(*lists)
     pool = (terms.where(F.col("kind") == fq.WORD)
             .select("corpus", F.col("term").alias("word"), "n", "rank"))
-    top10 = ranked_list(pool.where(F.col("rank") <= TOP_WORDS), ["corpus"], "rank",
-                        F.col("word"), "top_words")
     langs = corpora.select("corpus", "lang").where(F.col("lang").isNotNull())
-    cands = pool.join(F.broadcast(langs), "corpus", "inner")
-    kept = lx.keep_nouns(cands, nouns, bounded=True)
+    kept = lx.keep_nouns(pool.join(F.broadcast(langs), "corpus", "inner"), nouns, bounded=True)
     top3 = top_k(kept, ["corpus"], by_count(), TOP_NOUNS, rank_col="noun_rank")
     noun_lists = ranked_list(top3, ["corpus"], "noun_rank",
                              F.struct(F.col("word"), F.col("n")), "top_nouns")
     report = (corpora.select("corpus")
-              .join(totals, "corpus", "left")
-              .join(top10, "corpus", "left")
-              .join(noun_lists, "corpus", "left")
-              .select("corpus",
-                      F.coalesce("total_tokens", F.lit(0)).cast("long").alias("total_tokens"),
-                      F.coalesce("top_words", _empty("array<string>")).alias("top_words"),
-                      F.coalesce("top_nouns", _empty(NOUN_LIST_TYPE)).alias("top_nouns")))
-    return terms, report
+              .join(per_corpus, "corpus", "left")
+              .join(noun_lists, "corpus", "left"))
+    cols = [F.col("corpus"),
+            F.coalesce("total_tokens", F.lit(0)).cast("long").alias("total_tokens"),
+            F.coalesce("top_words", _empty("array<string>")).alias("top_words"),
+            F.coalesce("top_nouns", _empty(NOUN_LIST_TYPE)).alias("top_nouns")]
+    if profile:
+        cols += [F.coalesce("length_classes", _empty(CLASS_LIST_TYPE)).alias("length_classes"),
+                 F.coalesce("top_chars", _empty("array<string>")).alias("top_chars")]
+    return report.select(*cols)
 
 
 def statistics_from(docs: DataFrame, corpora: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The statistics report over any document table (``corpus``, ``text``)."""
     nouns = lx.language_rule_nouns(lexicon)
-    _, report = _statistics_parts(docs, corpora, nouns, [fq.TOKENS, fq.WORD])
-    return report
+    return _statistics_parts(docs, corpora, nouns, [fq.TOKENS, fq.WORD])
 
 
 def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +228,7 @@ def author_statistics(spark: SparkSession, data_dir: str, corpus: str,
     docs = (corpus_documents(spark, data_dir).where(F.col("corpus") == corpus)
             .withColumn("lang", F.lit(lang_code)))
     nouns = lx.language_rule_nouns(read_table(spark, data_dir, "lexicon"))
-    _, report = _statistics_parts(docs, corpora, nouns, [fq.TOKENS, fq.WORD])
+    report = _statistics_parts(docs, corpora, nouns, [fq.TOKENS, fq.WORD])
     return report.withColumn("lang_code", F.lit(lang_code))
 
 
@@ -234,21 +249,8 @@ def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_from(docs: DataFrame, corpora: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The profile report over any document table (``corpus``, ``text``)."""
     nouns = lx.language_rule_nouns(lexicon)
-    terms, report = _statistics_parts(docs, corpora, nouns,
-                                      [fq.TOKENS, fq.WORD, fq.CLASS, fq.CHAR])
-    classes = (terms.where(F.col("kind") == fq.CLASS)
-               .withColumn("ord", F.array_position(
-                   F.array(*[F.lit(c) for c in tx.LENGTH_CLASSES]), F.col("term"))))
-    class_lists = ranked_list(classes, ["corpus"], "ord",
-                              F.struct(F.col("term").alias("class"), F.col("n")),
-                              "length_classes")
-    top6 = (terms.where((F.col("kind") == fq.CHAR) & (F.col("rank") <= lg.TOP_CHARS))
-            .select("corpus", F.col("term").alias("ch"), "n", "rank"))
-    char_lists = ranked_list(top6, ["corpus"], "rank", F.col("ch"), "top_chars")
-    out = (report.join(class_lists, "corpus", "left").join(char_lists, "corpus", "left")
-           .withColumn("length_classes",
-                       F.coalesce("length_classes", _empty(CLASS_LIST_TYPE)))
-           .withColumn("top_chars", F.coalesce("top_chars", _empty("array<string>"))))
+    out = _statistics_parts(docs, corpora, nouns, [fq.TOKENS, fq.WORD, fq.CLASS, fq.CHAR],
+                            profile=True)
     out = (out.withColumn("polish_score", lg.profile_score(F.col("top_chars"), lg.POLISH_LETTERS))
            .withColumn("english_score", lg.profile_score(F.col("top_chars"), lg.ENGLISH_LETTERS)))
     return out.withColumn("language", lg.guess(F.col("polish_score"), F.col("english_score")))
