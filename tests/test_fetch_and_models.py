@@ -65,3 +65,33 @@ def test_profiles_keep_documents_outside_the_vocabulary(spark):
     got = {r.doc: r.features for r in prof.collect()}
     assert set(got) == {0, 1, 2, 3, 4, 99}
     assert sum(got[99]) == 0.0 and abs(sum(got[0]) - 1.0) < 1e-9
+
+
+def test_catalog_archives_download_and_unpack(spark):
+    import io
+    import zipfile
+
+    from textlens.sources.documents import archive_members_from
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("a.txt", "ala ma kota")
+        zf.writestr("sub/b.txt", "skip")
+    payload = buf.getvalue()
+
+    def make_transport(data):
+        # Made-up archive server for the test; nested so it is shipped by value.
+        def transport(url, timeout):
+            return (200, data, None) if url.endswith("good.zip") else (404, b"", None)
+        return transport
+
+    corpora = spark.createDataFrame(
+        [("p", "u/good.zip"), ("q", "u/gone.zip"), ("r", None)], "corpus string, archive_url string")
+    archives = fetch.fetch_catalog_archives(corpora, transport=make_transport(payload))
+    rows = archive_members_from(archives).collect()
+    assert [(r.corpus, r.member, r.text) for r in rows] == [("p", "a.txt", "ala ma kota")]
+
+
+def test_http_get_reports_errors_without_raising():
+    status, body, error = fetch.http_get("http://invalid.invalid/x", 2.0)
+    assert status is None and body is None and error

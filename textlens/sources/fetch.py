@@ -97,3 +97,19 @@ def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_path(spark, "fetch_urls")
     save_responses(fetch(crawl_urls(spark, data_dir)), path, mode="overwrite")
     return spark.read.schema(SCHEMAS["http_responses"]).parquet(path)
+
+
+def fetch_catalog_archives(corpora: DataFrame, transport: Transport = http_get,
+                           concurrency: int = 4, timeout: float = 60.0) -> DataFrame:
+    """Download the ZIP archive each catalog corpus names (``archive_url``)
+    into rows shaped like the ``archives`` table, ready for
+    :func:`textlens.sources.documents.archive_entries`.  Failed downloads
+    (no answer, or a status other than 200) give no row; ``archive_id`` is a
+    64-bit hash of the URL.  Columns: archive_id, corpus, url, fetched_at,
+    content."""
+    urls = (corpora.select("corpus", F.col("archive_url").alias("url"))
+            .where(F.col("url").isNotNull()))
+    got = fetch(urls.select("url"), transport, concurrency, timeout)
+    ok = got.where((F.col("status") == 200) & F.col("content").isNotNull())
+    return ok.join(urls, "url", "inner").select(
+        F.xxhash64("url").alias("archive_id"), "corpus", "url", "fetched_at", "content")
