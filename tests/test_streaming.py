@@ -44,7 +44,7 @@ def test_word_frequencies_and_token_totals_restart(spark, odd_dir, scratch):
     src = f"{scratch}/src"
     chunks = _pieces(odd_dir, "book_files", 4, seed=7)
     corpora = read_table(spark, odd_dir, "corpora")
-    words = KeyedTable(f"{scratch}/words", ["corpus", "word"], J.WORD_COUNTS)
+    words = KeyedTable(f"{scratch}/words", ["corpus", "word"], J.WORD_COUNTS, compact_every=1)
     totals = KeyedTable(f"{scratch}/totals", ["corpus"], J.TOKEN_TOTALS)
     for start, part in [(0, chunks[:2]), (2, chunks[2:])]:
         _write(src, "book_files", part, start)
@@ -66,9 +66,11 @@ def test_feed_streams_with_repeated_snapshots(spark, scratch):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     src = f"{scratch}/src"
     chunks = _pieces(data, "feed_snapshots", 5, seed=3, repeat_first=True)
-    rates = KeyedTable(f"{scratch}/rates", ["name"], J.CURRENT_RATES)
-    quarantine = KeyedTable(f"{scratch}/quarantine", ["snapshot_id"], J.QUARANTINE)
-    extremes = KeyedTable(f"{scratch}/extremes", ["snapshot_id", "kind"], J.EXTREMES)
+    rates = KeyedTable(f"{scratch}/rates", ["name"], J.CURRENT_RATES, compact_every=2)
+    quarantine = KeyedTable(f"{scratch}/quarantine", ["snapshot_id"], J.QUARANTINE,
+                            compact_every=0)
+    extremes = KeyedTable(f"{scratch}/extremes", ["snapshot_id", "kind"], J.EXTREMES,
+                          compact_every=0)
     for start, part in [(0, chunks[:3]), (3, chunks[3:])]:
         _write(src, "feed_snapshots", part, start)
         J.run_to_end(J.start_latest_rates(spark, src, rates, quarantine, f"{scratch}/ck1",
@@ -89,9 +91,9 @@ def test_crawl_stream_out_of_order(spark, small_dir, scratch):
     src = f"{scratch}/src"
     pages = _pieces(small_dir, "web_pages", 4, seed=11)
     resp = _pieces(small_dir, "http_responses", 3, seed=5)
-    tables = dict(pages=KeyedTable(f"{scratch}/p", ["url"], J.PAGE_FACTS),
-                  responses=KeyedTable(f"{scratch}/r", ["url"], J.RESPONSE_FACTS),
-                  totals=KeyedTable(f"{scratch}/t", ["request_id"], J.WORD_TOTALS))
+    tables = dict(pages=KeyedTable(f"{scratch}/p", ["url"], J.PAGE_FACTS, compact_every=2),
+                  responses=KeyedTable(f"{scratch}/r", ["url"], J.RESPONSE_FACTS, compact_every=3),
+                  totals=KeyedTable(f"{scratch}/t", ["request_id"], J.WORD_TOTALS, compact_every=2))
     requests = read_table(spark, small_dir, "crawl_requests")
     manifest = url_manifest(spark, small_dir)
     for first in (True, False):
@@ -102,3 +104,17 @@ def test_crawl_stream_out_of_order(spark, small_dir, scratch):
             glob_pages="web_pages-*.parquet", glob_responses="http_responses-*.parquet",
             max_files_per_trigger=1, **tables))
     assert _rows(tables["totals"].current(spark)) == _rows(crawl.crawl_word_count(spark, small_dir))
+
+
+def test_snapshots_are_used_and_exact(spark, scratch):
+    schema = J.WORD_COUNTS
+    table = KeyedTable(f"{scratch}/t", ["corpus", "word"], schema, compact_every=2)
+    batches = [[("c", "a", 1), ("c", "b", 1)], [("c", "a", 2)], [("c", "c", 5)],
+               [("c", "b", 7)], [("d", "a", 1)]]
+    for i, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, schema), i)
+    assert os.path.isdir(f"{scratch}/t_snapshots/upto=2")
+    assert os.path.isdir(f"{scratch}/t_snapshots/upto=4")
+    assert _rows(table.current(spark)) == [("c", "a", 2), ("c", "b", 7), ("c", "c", 5), ("d", "a", 1)]
+    # a reader asking for the state before batch 3 must not see later rows
+    assert _rows(table.current(spark, before_batch=3)) == [("c", "a", 2), ("c", "b", 1), ("c", "c", 5)]

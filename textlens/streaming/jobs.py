@@ -142,7 +142,7 @@ def streaming_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: name, updated_at, snapshot_id, population, cases_per_million."""
     base = new_work_path(spark, "streaming_latest_rates")
     table = KeyedTable(f"{base}/table", ["name"], CURRENT_RATES)
-    quarantine = KeyedTable(f"{base}/quarantine", ["snapshot_id"], QUARANTINE)
+    quarantine = KeyedTable(f"{base}/quarantine", ["snapshot_id"], QUARANTINE, compact_every=0)
     run_to_end(start_latest_rates(spark, data_dir, table, quarantine, f"{base}/checkpoint"))
     return table.current(spark)
 
@@ -170,7 +170,7 @@ def streaming_rate_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest and lowest rate of every snapshot, published by a stream.
     Columns: snapshot_id, kind, name, cases_per_million."""
     base = new_work_path(spark, "streaming_rate_extremes")
-    table = KeyedTable(f"{base}/table", ["snapshot_id", "kind"], EXTREMES)
+    table = KeyedTable(f"{base}/table", ["snapshot_id", "kind"], EXTREMES, compact_every=0)
     run_to_end(start_rate_extremes(spark, data_dir, table, f"{base}/checkpoint"))
     return table.appended(spark)
 
