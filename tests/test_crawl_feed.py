@@ -32,6 +32,8 @@ def test_html_extraction():
     assert text == "one — twothree & four five"
     assert len(text.split()) == 6
     assert first_element_text_py("<p>none</p>") is None
+    assert first_element_text_py(
+        "<blockquote>a<script>var x = '<b>';</script>b<style>p {}</style>c</blockquote>") == "abc"
 
 
 def test_slugs(spark):

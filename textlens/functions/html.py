@@ -66,8 +66,13 @@ class _FirstBlockLinks(HTMLParser):
                 self.done = True
 
 
+#: Elements whose content is program or style text, not page text.
+NON_TEXT_TAGS = ("script", "style", "template")
+
+
 class _FirstElementText(HTMLParser):
-    """Concatenate all text inside the first ``tag`` element."""
+    """Concatenate all text inside the first ``tag`` element, leaving out
+    the content of script, style and template elements."""
 
     def __init__(self, tag: str):
         super().__init__(convert_charrefs=True)
@@ -75,10 +80,16 @@ class _FirstElementText(HTMLParser):
         self.depth = 0
         self.found = False
         self.done = False
+        self.hidden = 0
         self.parts: list[str] = []
 
     def handle_starttag(self, tag, attrs):
-        if self.done or tag != self.tag:
+        if self.done:
+            return
+        if tag in NON_TEXT_TAGS and self.depth:
+            self.hidden += 1
+            return
+        if tag != self.tag:
             return
         self.found = True
         self.depth += 1
@@ -89,13 +100,15 @@ class _FirstElementText(HTMLParser):
             self.done = True
 
     def handle_endtag(self, tag):
-        if self.depth and tag == self.tag:
+        if tag in NON_TEXT_TAGS and self.hidden:
+            self.hidden -= 1
+        elif self.depth and tag == self.tag:
             self.depth -= 1
             if self.depth == 0:
                 self.done = True
 
     def handle_data(self, data):
-        if self.depth and not self.done:
+        if self.depth and not self.done and not self.hidden:
             self.parts.append(data)
 
 
