@@ -218,3 +218,16 @@ def test_corpus_growth(spark, odd_dir):
     got = {(r.corpus, r.month): (r.documents, r.tokens)
            for r in C.corpus_growth(spark, odd_dir).collect()}
     assert got == {k: (want[k], tokens[k]) for k in want}
+
+
+def test_noun_share(spark, tiny_dir):
+    freqs = pp.word_frequencies(pp.documents(tiny_dir))
+    langs = {c["corpus"]: c["lang"] for c in pp.table(tiny_dir, "corpora")}
+    nouns = pp.language_nouns(tiny_dir)
+    got = {r.corpus: (r.words, r.noun_words) for r in C.noun_share(spark, tiny_dir).collect()}
+    want = {}
+    for corpus, ranks in freqs.items():
+        if ranks:
+            want[corpus] = (sum(n for _, n in ranks),
+                            sum(n for w, n in ranks if (langs[corpus], w) in nouns))
+    assert got == want

@@ -489,3 +489,27 @@ def corpus_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     month = F.date_format(F.to_utc_timestamp("modified_at", F.current_timezone()), "yyyy-MM")
     return (files.groupBy("corpus", month.alias("month"))
             .agg(F.count(F.lit(1)).alias("documents"), F.sum(tx.token_count(text)).alias("tokens")))
+
+
+def noun_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per corpus with words, the share of its word occurrences that are
+    nouns by the corpus language's lexicon rule (0 for languages without a
+    rule), to compare how nominal authors' styles are.
+
+    Word counts are joined with the distinct noun set (adaptive execution
+    picks the join); both sums are then one aggregation per corpus.
+
+    Columns: corpus, words, noun_words, share.
+    """
+    corpora = _catalog(spark, data_dir)
+    counts = fq.word_counts(corpus_documents(spark, data_dir), ["corpus"])
+    nouns = (lx.language_rule_nouns(read_table(spark, data_dir, "lexicon"))
+             .withColumn("is_noun", F.lit(True)))
+    tagged = (counts.join(F.broadcast(corpora.select("corpus", "lang")), "corpus", "inner")
+              .join(nouns, ["lang", "word"], "left"))
+    per = tagged.groupBy("corpus").agg(
+        F.sum("n").alias("words"),
+        F.coalesce(F.sum(F.when(F.col("is_noun"), F.col("n"))), F.lit(0)).cast("long")
+        .alias("noun_words"))
+    return per.select("corpus", "words", "noun_words",
+                      (F.col("noun_words") / F.col("words")).alias("share"))
