@@ -118,3 +118,19 @@ def test_snapshots_are_used_and_exact(spark, scratch):
     assert _rows(table.current(spark)) == [("c", "a", 2), ("c", "b", 7), ("c", "c", 5), ("d", "a", 1)]
     # a reader asking for the state before batch 3 must not see later rows
     assert _rows(table.current(spark, before_batch=3)) == [("c", "a", 2), ("c", "b", 1), ("c", "c", 5)]
+
+
+def test_replayed_first_crawl_batch_keeps_every_request(spark, small_dir, scratch):
+    # Running the merge for batch 0 twice (as after a failure) must still
+    # leave one totals row per request.
+    from textlens.sources.tables import read_table as rt
+    tables = dict(pages=KeyedTable(f"{scratch}/p", ["url"], J.PAGE_FACTS),
+                  responses=KeyedTable(f"{scratch}/r", ["url"], J.RESPONSE_FACTS),
+                  totals=KeyedTable(f"{scratch}/t", ["request_id"], J.WORD_TOTALS))
+    requests = rt(spark, small_dir, "crawl_requests")
+    pages = rt(spark, small_dir, "web_pages").select(
+        F.lit("page").alias("kind"), "url", "fetched_at", "status", "html",
+        F.lit(None).cast("binary").alias("content"))
+    for _ in range(2):
+        J.merge_crawl_batch(pages, 0, requests, url_manifest(spark, small_dir), **tables)
+    assert tables["totals"].current(spark).count() == requests.count()

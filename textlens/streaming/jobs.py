@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from textlens.functions import text as tx
 from textlens.operators.frequency import word_counts
-from textlens.plans.crawl import page_facts, response_facts, word_totals_from
+from textlens.plans.crawl import (TEXT_URL_PREFIX, TEXT_URL_SUFFIX, page_facts, response_facts,
+                                  slug_of, word_totals_from)
 from textlens.plans.feed import current_from, extremes_from, rates_from
 from textlens.session import new_work_path
 from textlens.sources.documents import folder_documents_from
@@ -187,12 +188,33 @@ def _newer_facts(facts: DataFrame, table: KeyedTable, batch_id: int) -> DataFram
                         | (F.col("fetched_at") > F.col("_stored_at"))).drop("_stored_at")
 
 
+def _affected_requests(requests: DataFrame, manifest: DataFrame, pages: DataFrame,
+                       changed_pages: DataFrame, changed_responses: DataFrame) -> DataFrame:
+    """Request ids whose totals a batch can change: a changed catalog page,
+    a changed numbered page of their manifest, or a changed response for a
+    book text their current catalog page links to."""
+    page_urls = changed_pages.select("url")
+    by_catalog = requests.join(page_urls.withColumnRenamed("url", "catalog_url"),
+                               "catalog_url", "left_semi").select("request_id")
+    by_manifest = manifest.join(page_urls, "url", "left_semi").select("request_id")
+    links = (requests.select("request_id", "catalog_url")
+             .join(pages.select(F.col("url").alias("catalog_url"), "links"), "catalog_url")
+             .select("request_id", F.explode("links").alias("href")))
+    book_urls = links.select("request_id", F.concat(
+        F.lit(TEXT_URL_PREFIX), slug_of("href"), F.lit(TEXT_URL_SUFFIX)).alias("url"))
+    by_books = book_urls.join(changed_responses.select("url"), "url", "left_semi") \
+        .select("request_id")
+    return by_catalog.unionByName(by_manifest).unionByName(by_books).distinct()
+
+
 def merge_crawl_batch(batch: DataFrame, batch_id: int, requests: DataFrame,
                       manifest: DataFrame, pages: KeyedTable, responses: KeyedTable,
                       totals: KeyedTable) -> None:
     """Fold one micro-batch of fetched pages and fetch-log rows into the
     current page and response facts (a later ``fetched_at`` replaces an
-    earlier one), then refresh the per-request totals."""
+    earlier one), then refresh the totals of the requests the batch touches.
+    The first batch writes every request, so requests without any fetched
+    data still have a row (zeros)."""
     spark = batch.sparkSession
     batch = batch.persist()
     try:
@@ -201,8 +223,15 @@ def merge_crawl_batch(batch: DataFrame, batch_id: int, requests: DataFrame,
         new_resp = latest_by_url(batch.where(F.col("kind") == "response"))
         responses.write_batch(_newer_facts(response_facts(new_resp), responses, batch_id),
                               batch_id)
-        fresh = word_totals_from(requests, manifest, pages.current(spark),
-                                 responses.current(spark))
+        current_pages = pages.current(spark)
+        if totals.has_batches_before(spark, batch_id):
+            affected = _affected_requests(requests, manifest, current_pages,
+                                          pages.batch_rows(spark, batch_id),
+                                          responses.batch_rows(spark, batch_id))
+            scope = requests.join(affected, "request_id", "left_semi")
+        else:
+            scope = requests
+        fresh = word_totals_from(scope, manifest, current_pages, responses.current(spark))
         totals.write_batch(fresh, batch_id)
     finally:
         batch.unpersist()

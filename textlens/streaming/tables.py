@@ -100,6 +100,23 @@ class KeyedTable:
         latest = top_k(rows, self.keys, [F.desc(BATCH)], 1, rank_col="_r")
         return latest.select(*self._columns())
 
+    def batch_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows one micro-batch wrote (read back, not recomputed)."""
+        return spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH}={batch_id}")
+
+    def has_batches_before(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether an earlier micro-batch wrote to the table (a replay of the
+        first batch still counts as the first)."""
+        if not path_exists(spark, self.path):
+            return False
+        fs, p = hadoop_fs(spark, self.path)
+        prefix = f"{BATCH}="
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith(prefix) and int(name[len(prefix):]) < batch_id:
+                return True
+        return False
+
     def appended(self, spark: SparkSession) -> DataFrame:
         """Every stored row, for tables that only append (never snapshotted)."""
         return self._all(spark).select(*self._columns())
