@@ -36,7 +36,7 @@ def top_k(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str],
 
 
 def full_rank(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str],
-              rank_col: str = "rank") -> DataFrame:
+              rank_col: str = "rank", few_groups: bool = False) -> DataFrame:
     """Number every row of each ``keys`` group 1, 2, ... in ``order_by`` order.
 
     ``order_by`` must make rows unique within a group (the key breaks ties).
@@ -50,6 +50,11 @@ def full_rank(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | st
 
     The tagged rows are checkpointed to the shared work folder, so both uses
     see the same positions and a lost executor recomputes nothing upstream.
+
+    The offsets table has at most one row per sorted partition plus one per
+    group.  With ``few_groups`` (groups from a bounded catalog, such as
+    corpora) that bound is small, so it is broadcast and the large tagged
+    table is not shuffled again; otherwise adaptive execution chooses.
     """
     from textlens.session import materialize
 
@@ -65,7 +70,8 @@ def full_rank(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | st
                .withColumn("_before", F.coalesce(
                    F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .drop("_cnt"))
-    joined = tagged.join(offsets, keys + ["_part"], "inner")
+    joined = tagged.join(F.broadcast(offsets) if few_groups else offsets,
+                         keys + ["_part"], "inner")
     return (joined.withColumn(rank_col, (F.col("_before") + F.col("_rid") - F.col("_first") + 1)
                               .cast("int"))
             .drop("_rid", "_part", "_first", "_before"))

@@ -51,7 +51,8 @@ def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: corpus, word, n, rank.
     """
     counts = fq.word_counts(corpus_documents(spark, data_dir), ["corpus"])
-    return full_rank(counts, ["corpus"], by_count()).select("corpus", "word", "n", "rank")
+    return full_rank(counts, ["corpus"], by_count(), few_groups=True).select(
+        "corpus", "word", "n", "rank")
 
 
 def top_words_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def noun_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     langs = corpora.select("corpus", "lang").where(F.col("lang").isNotNull())
     kept = lx.keep_nouns(words.join(F.broadcast(langs), "corpus", "inner"), nouns)
     ranked = full_rank(kept.select("corpus", "word", "n"), ["corpus"], by_count(),
-                       rank_col="noun_rank")
+                       rank_col="noun_rank", few_groups=True)
     return ranked.select("corpus", "word", "n", "noun_rank")
 
 
