@@ -145,3 +145,45 @@ def country_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     prev = F.lag("cases_per_million").over(w)
     return recs.select("name", "updated_at", "snapshot_id", "cases_per_million",
                        (F.col("cases_per_million") - prev).alias("change"))
+
+
+#: Typed records of usable, distinct snapshots in SQL (DuckDB dialect), with
+#: timestamps as UTC wall-clock values: the shared first part of the rate
+#: table queries below.
+RECORDS_SQL = """
+WITH snaps AS (SELECT DISTINCT snapshot_id, fetched_at, body FROM feed_snapshots),
+valid AS (SELECT * FROM snaps
+          WHERE json_valid(body) AND json_type(body, '$.data') = 'ARRAY'),
+elems AS (SELECT snapshot_id, fetched_at,
+                 unnest(json_extract(body, '$.data[*]')) AS e FROM valid),
+records AS (
+  SELECT snapshot_id, timezone('UTC', fetched_at) AS fetched_at,
+         CASE WHEN json_type(e, '$.name') = 'VARCHAR'
+              THEN json_extract_string(e, '$.name') END AS name,
+         CASE WHEN json_type(e, '$.population') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract_string(e, '$.population') AS BIGINT) END AS population,
+         CASE WHEN json_type(e, '$.updated_at') = 'VARCHAR'
+              THEN timezone('UTC', TRY_CAST(json_extract_string(e, '$.updated_at')
+                                            AS TIMESTAMPTZ)) END AS updated_at,
+         CASE WHEN json_type(e, '$.latest_data.calculated.cases_per_million_population')
+                   IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract_string(
+                     e, '$.latest_data.calculated.cases_per_million_population') AS DOUBLE)
+         END AS cases_per_million
+  FROM elems)
+"""
+
+#: The country rate table in SQL (DuckDB dialect).
+COUNTRY_RATES_SQL = RECORDS_SQL + """
+SELECT snapshot_id, fetched_at, name, population, cases_per_million
+FROM records WHERE population IS NOT NULL
+"""
+
+#: The current rate per country in SQL (DuckDB dialect).
+CURRENT_COUNTRY_RATES_SQL = RECORDS_SQL + """
+SELECT name, updated_at, snapshot_id, population, cases_per_million FROM (
+  SELECT *, row_number() OVER (PARTITION BY name
+                               ORDER BY updated_at DESC, snapshot_id DESC) AS r
+  FROM records WHERE population IS NOT NULL AND updated_at IS NOT NULL)
+WHERE r = 1
+"""

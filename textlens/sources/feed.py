@@ -94,3 +94,13 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots whose body cannot be used, with the reason.
     Columns: snapshot_id, fetched_at, reason."""
     return quarantine_from(read_table(spark, data_dir, "feed_snapshots"))
+
+
+#: Unusable feed responses with the reason, in SQL (DuckDB dialect), with
+#: timestamps as UTC wall-clock values.
+FEED_QUARANTINE_SQL = """
+SELECT DISTINCT snapshot_id, timezone('UTC', fetched_at) AS fetched_at,
+       CASE WHEN NOT json_valid(body) THEN 'invalid_json' ELSE 'no_data' END AS reason
+FROM feed_snapshots
+WHERE NOT json_valid(body) OR coalesce(json_type(body, '$.data'), '') <> 'ARRAY'
+"""
