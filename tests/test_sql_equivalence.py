@@ -17,6 +17,7 @@ CASES = [
     (feed.rate_ranking, feed.RATE_RANKING_SQL),
     (feed.country_rates, feed.COUNTRY_RATES_SQL),
     (feed.current_country_rates, feed.CURRENT_COUNTRY_RATES_SQL),
+    (feed.country_rate_history, feed.COUNTRY_RATE_HISTORY_SQL),
     (feed_source.feed_quarantine, feed_source.FEED_QUARANTINE_SQL),
 ]
 TABLES = ["page_ranges", "web_pages", "feed_snapshots", "crawl_requests"]

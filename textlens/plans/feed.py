@@ -187,3 +187,13 @@ SELECT name, updated_at, snapshot_id, population, cases_per_million FROM (
   FROM records WHERE population IS NOT NULL AND updated_at IS NOT NULL)
 WHERE r = 1
 """
+
+#: Each country's rate history with the change since its previous record, in
+#: SQL (DuckDB dialect).
+COUNTRY_RATE_HISTORY_SQL = RECORDS_SQL + """
+SELECT name, updated_at, snapshot_id, cases_per_million,
+       cases_per_million - lag(cases_per_million) OVER (
+           PARTITION BY name ORDER BY updated_at, snapshot_id) AS change
+FROM (SELECT DISTINCT name, updated_at, snapshot_id, cases_per_million
+      FROM records WHERE population IS NOT NULL AND updated_at IS NOT NULL)
+"""
