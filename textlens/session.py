@@ -71,9 +71,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers.
 
     Jobs with Python steps (archive unpacking, HTML extraction, fetching)
-    send their functions to executors, which import ``textlens``.  When the
-    package is not installed on the executors, a zip of it is added to the
-    context once, and Spark distributes it with the job.
+    send their functions to executors, which import ``textlens``.  A zip of
+    the package's source files is built on the driver and added to the
+    context once per context; Spark distributes it to every executor, so the
+    jobs work whether or not the package is installed there.
     """
     import os
     import zipfile
