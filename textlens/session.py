@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 #: splits skewed shuffle partitions; Arrow batches bounded in rows and bytes
 #: keep whole archives and pages from piling up in one Python worker batch,
 #: and large variable-width Arrow types let a single member exceed 2 GB.
+#: Streaming state (one entry per corpus and word for the stream word
+#: counts) lives in RocksDB on executor disk with changelog checkpoints
+#: instead of in executor memory; a stream keeps the provider it started
+#: with, so set this before a stream's first run.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -20,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.execution.arrow.useLargeVarTypes": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
