@@ -28,3 +28,11 @@ def test_reports_and_rates_written(spark, tiny_dir, scratch):
     assert _rows(rates) == _rows(feed_records(spark, tiny_dir))
     assert _rows(publish.country_rates_table(spark, tiny_dir, f"{scratch}/c")) == \
         _rows(feed.country_rates(spark, tiny_dir))
+
+
+def test_archive_members_and_unreadable_archives_written(spark, odd_dir, scratch):
+    members = publish.archive_members_table(spark, odd_dir, f"{scratch}/m", f"{scratch}/u")
+    assert _rows(members) == _rows(documents.archive_members(spark, odd_dir))
+    unreadable = spark.read.parquet(f"{scratch}/u")
+    assert _rows(unreadable) == _rows(documents.unreadable_archives(spark, odd_dir))
+    assert {n for n in os.listdir(f"{scratch}/m") if n.startswith("corpus=")}
