@@ -49,8 +49,8 @@ def mixing_rules(docs: DataFrame, weights: DataFrame, share: float = 1.5,
     The mix holds ``share`` times all words; a source gives at most
     ``max_epochs`` times its own.  A source's target is made of whole passes
     over its documents and one last pass, which takes them in the order of a
-    seeded hash until the target is met; one more document that fits best
-    into what then is left ends it.
+    seeded hash as long as the target is not exceeded; one more document, that
+    whose size is closest to what then is left, ends it.
 
     Returns a row per source: ``key``, ``source_size``, ``target``, ``passes``,
     ``last_hash`` (the last pass takes hashes up to it) and ``extra_hash``.
@@ -93,8 +93,9 @@ def mixing_rules(docs: DataFrame, weights: DataFrame, share: float = 1.5,
         (F.col("rest") - F.coalesce("sum", "end.before", F.lit(0))).alias("gap"))))
     extra = (sizes.join(rules, "key")
              .where((F.col("hash") > F.col("last_hash")) & (F.col("size") > 0)
-                    & (F.col("size") <= F.col("gap")))
-             .groupBy("key").agg(F.max(F.struct("size", "hash"))["hash"].alias("extra_hash")))
+                    & (F.col("size") < 2 * F.col("gap")))
+             .groupBy("key").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "hash"))["hash"]
+                                 .alias("extra_hash")))
     return materialize(rules.join(extra, "key", "left").drop("gap"))
 
 
