@@ -115,23 +115,25 @@ def revealing_terms(docs: DataFrame, support: int = SUPPORT, disclosure: float =
                          .select("doc_id", span["text"].alias("entity"), near.alias("near")))
     entities = (places.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_docs"))
                 .where(F.col("entity_docs") >= support))
+    total = F.lit(float(docs.count()))
+    revealed = F.log(total * F.col("both") / (F.col("term_docs") * F.col("entity_docs")))
+    telling = revealed >= disclosure * F.log(total / F.col("entity_docs"))
+    beside = places.select("entity", "doc_id", F.xxhash64("near").alias("near"),
+                           F.explode(_terms(F.col("near"))).alias("term"))
+    # A word is in at least the documents where it stands beside any entity,
+    # which is enough to rule out the common words.
+    at_least = beside.groupBy("term").agg(F.count_distinct("doc_id").alias("term_docs"))
     pairs = materialize(
-        places.join(entities, "entity")
-        .select("entity", "entity_docs", "doc_id", F.xxhash64("near").alias("near"),
-                F.explode(_terms(F.col("near"))).alias("term"))
-        .groupBy("entity", "entity_docs", "term")
+        beside.join(entities, "entity").groupBy("entity", "entity_docs", "term")
         .agg(F.count_distinct("near").alias("surroundings"), F.count_distinct("doc_id").alias("both"))
-        .where(F.col("surroundings") >= support))
+        .where(F.col("surroundings") >= support)
+        .join(at_least, "term").where(telling).drop("term_docs"))
     if pairs.isEmpty():
         return pairs.select("term")
     term_docs = (docs.select(F.explode(_terms(F.col("text"))).alias("term"))
                  .join(small(pairs.select("term").distinct()), "term", "left_semi")
                  .groupBy("term").agg(F.count(F.lit(1)).alias("term_docs")))
-    total = F.lit(float(docs.count()))
-    revealed = F.log(total * F.col("both") / (F.col("term_docs") * F.col("entity_docs")))
-    return (pairs.join(term_docs, "term")
-            .where(revealed >= disclosure * F.log(total / F.col("entity_docs")))
-            .select("term").distinct())
+    return pairs.join(term_docs, "term").where(telling).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -155,6 +157,7 @@ def find_personal_data(docs: DataFrame, support: int = SUPPORT, disclosure: floa
                 .join(small(terms), "term").groupBy("doc_id")
                 .agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.collect_set("term"), "|"),
                               F.lit(r")(?!\p{L})")).alias("pattern")))
+    patterns = small(materialize(patterns))
     rows = rows.join(patterns, F.col("row.doc_id").eqNullSafe(patterns.doc_id), "left")
     found = F.when(F.col("pattern").isNotNull(), find_spans(F.col("row.text"), F.col("pattern"), KINDS.index(TERM)))
     rows = rows.select("row", base.alias("base"), F.coalesce(found, F.array().cast(SPANS)).alias("terms"))
