@@ -55,16 +55,17 @@ def test_letter_clusters_follow_languages(spark, small_dir):
         assert max(counts) >= 0.9 * sum(counts)
 
 
-def test_profiles_keep_documents_outside_the_vocabulary(spark):
+def test_profiles_count_every_script_and_keep_every_document(spark):
     from textlens.operators import classify
 
-    # made-up texts: many Latin documents and one Greek-only document
-    rows = [(i, "abc def " * 40) for i in range(5)] + [(99, "αβγ δεζ " * 40)]
+    # made-up texts: many Latin documents, one Greek, one without letters, one null
+    rows = [(i, "abc def " * 40) for i in range(5)] + [(99, "αβγ δεζ " * 40), (100, "12 34"), (101, None)]
     docs = spark.createDataFrame(rows, "doc long, text string")
-    prof = classify.letter_profiles(docs, ["doc"], vocabulary=6, min_letters=10)
-    got = {r.doc: r.features for r in prof.collect()}
-    assert set(got) == {0, 1, 2, 3, 4, 99}
-    assert sum(got[99]) == 0.0 and abs(sum(got[0]) - 1.0) < 1e-9
+    prof = classify.letter_profiles(docs, ["doc"], min_letters=0)
+    got = {r.doc: r.features.toArray() for r in prof.collect()}
+    assert set(got) == {0, 1, 2, 3, 4, 99, 100, 101}
+    assert abs(got[99].sum() - 1) < 1e-9 and abs(got[0].sum() - 1) < 1e-9
+    assert got[100].sum() == 0 and got[101].sum() == 0 and abs(got[0] - got[99]).sum() > 1
 
 
 def test_catalog_archives_download_and_unpack(spark):

@@ -1,17 +1,11 @@
 """Language models from letter frequencies, with Spark ML.
 
-A document's profile is the share of each of the most common letter grams
-(lower-cased Unicode letters, ``L*``, and adjacent letter pairs that do not
-cross a non-letter) among its grams.  Profiles are built JVM-side:
-
-1. every document's grams are exploded and counted per document, with
-   partial aggregation before the shuffle;
-2. the ``vocabulary`` most common grams over all documents are chosen (a
-   bounded table, broadcast to the join);
-3. each document's counts become a fixed-length vector of shares.
-
-Only the vector table - one row per document, ``vocabulary`` doubles wide -
-is stored for the model's iterations; per-document gram arrays never are.
+A document's profile is the share of each letter gram (lower-cased Unicode
+letters and adjacent letter pairs that do not cross a non-letter) among its
+grams.  Grams are hashed to a fixed number of places, so those of rare scripts
+count like any other and no vocabulary has to be found first.  Profiles are
+built JVM-side: every document's grams are exploded and counted per place,
+with partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
@@ -23,15 +17,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.session import materialize
-
 #: Letters a document needs before it is classified.
 MIN_LETTERS = 200
-#: Number of letter grams in a profile.
-VOCABULARY = 400
+#: Places of a profile to which letter grams are hashed.
+WIDTH = 1024
 
 
 def letter_grams(text: F.Column) -> F.Column:
@@ -43,31 +35,21 @@ def letter_grams(text: F.Column) -> F.Column:
 
 
 def letter_profiles(docs: DataFrame, keys: Sequence[str], text_col: str = "text",
-                    vocabulary: int = VOCABULARY, min_letters: int = MIN_LETTERS) -> DataFrame:
+                    width: int = WIDTH, min_letters: int = MIN_LETTERS) -> DataFrame:
     """``keys`` plus ``n_letters`` and ``features`` (a vector of gram shares)
-    for every document with at least ``min_letters`` letters."""
+    for every document with at least ``min_letters`` letters.  A document
+    without letters has a profile of zeros."""
     keys = list(keys)
-    docs = docs.select(*keys, F.regexp_count(F.col(text_col), F.lit(r"\p{L}")).alias("n_letters"),
-                       text_col).where(F.col("n_letters") >= min_letters)
-    grams = docs.select(*keys, "n_letters", F.explode(letter_grams(F.col(text_col))).alias("g"))
-    # read twice (vocabulary and vectors), so stored once
-    counts = materialize(grams.groupBy(*keys, "n_letters", "g").agg(F.count(F.lit(1)).alias("c")))
-    top = (counts.groupBy("g").agg(F.sum("c").alias("total"))
-           .orderBy(F.desc("total"), F.asc("g")).limit(vocabulary))
-    vocab = top.select("g", (F.row_number().over(Window.orderBy(F.desc("total"), F.asc("g")))
-                             - 1).alias("idx"))
-    # a left join keeps documents none of whose grams is in the vocabulary
-    # (their profile is all zeros)
-    known = F.col("idx").isNotNull()
-    per_doc = (counts.join(F.broadcast(vocab), "g", "left")
-               .groupBy(*keys, "n_letters")
-               .agg(F.map_from_entries(F.collect_list(
-                        F.when(known, F.struct("idx", "c")))).alias("m"),
-                    F.coalesce(F.sum(F.when(known, F.col("c"))), F.lit(0)).alias("total")))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(vocabulary - 1)),
-                        lambda i: F.when(F.col("total") > 0,
-                                         F.coalesce(F.col("m")[i], F.lit(0)).cast("double")
-                                         / F.col("total")).otherwise(F.lit(0.0)))
+    docs = docs.select(*keys, F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"\p{L}")), F.lit(0))
+                       .alias("n_letters"), text_col).where(F.col("n_letters") >= min_letters)
+    grams = docs.select(*keys, "n_letters", F.explode_outer(letter_grams(F.col(text_col))).alias("g"))
+    place = F.when(F.col("g").isNotNull(), F.pmod(F.xxhash64("g"), F.lit(width)).cast("int"))
+    counts = grams.groupBy(*keys, "n_letters", place.alias("place")).agg(F.count("g").alias("c"))
+    per_doc = counts.groupBy(*keys, "n_letters").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "c")))).alias("m"),
+        F.greatest(F.sum("c"), F.lit(1)).alias("total"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
+                        lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("double") / F.col("total"))
     return per_doc.select(*keys, "n_letters", array_to_vector(dense).alias("features"))
 
 

@@ -3,20 +3,23 @@ per-corpus word-count table.
 
 Layout of the store (any Hadoop-compatible path):
 
-``versions/v=<N>/counts``     the whole table after run N (corpus, word, n)
-``versions/v=<N>/processed``  every file id counted so far
-``commits/<N>``               written last; a version without it is ignored
+``versions/<run>/counts``     the whole table after a run (corpus, word, n)
+``versions/<run>/processed``  every file id counted so far
+``commits/<N>``               written last; names the run that made version N
 
 A run reads the newest committed version, counts only the files whose id is
 not in ``processed`` (an anti join), merges those counts into the table by
 adding them (an upsert on corpus and word) and writes version N+1 - counts
 and processed ids together - before committing it.  A run that fails before
-the commit leaves nothing visible; repeating it redoes the same version.  A
+the commit leaves nothing visible; repeating it redoes the same version.  Of
+two runs that overlap, the second to commit fails and is to be repeated.  A
 repeated run after success finds no new files and changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,18 +48,26 @@ def current_version(spark: SparkSession, store: str) -> int | None:
     return versions[-1] if versions else None
 
 
+def _version_path(spark: SparkSession, store: str, version: int) -> str:
+    fs, p = hadoop_fs(spark, f"{store}/commits/{version}")
+    commit = fs.open(p)
+    run = commit.readUTF()
+    commit.close()
+    return f"{store}/versions/{run}"
+
+
 def stored_counts(spark: SparkSession, store: str) -> DataFrame:
     """The committed word-count table (empty before the first run)."""
     v = current_version(spark, store)
     if v is None:
         return spark.createDataFrame([], COUNTS)
-    return spark.read.schema(COUNTS).parquet(f"{store}/versions/v={v}/counts")
+    return spark.read.schema(COUNTS).parquet(f"{_version_path(spark, store, v)}/counts")
 
 
 def _processed(spark: SparkSession, store: str, v: int | None) -> DataFrame:
     if v is None:
         return spark.createDataFrame([], PROCESSED)
-    return spark.read.schema(PROCESSED).parquet(f"{store}/versions/v={v}/processed")
+    return spark.read.schema(PROCESSED).parquet(f"{_version_path(spark, store, v)}/processed")
 
 
 def update_word_counts(spark: SparkSession, store: str, corpora: DataFrame,
@@ -73,11 +84,14 @@ def update_word_counts(spark: SparkSession, store: str, corpora: DataFrame,
     merged = (stored_counts(spark, store).unionByName(new_counts)
               .groupBy("corpus", "word").agg(F.sum("n").alias("n")))
     nxt = 0 if v is None else v + 1
-    target = f"{store}/versions/v={nxt}"
-    merged.write.mode("overwrite").parquet(f"{target}/counts")
-    done.unionByName(new_ids).write.mode("overwrite").parquet(f"{target}/processed")
+    run = uuid.uuid4().hex
+    target = f"{store}/versions/{run}"
+    merged.write.parquet(f"{target}/counts")
+    done.unionByName(new_ids).write.parquet(f"{target}/processed")
     fs, p = hadoop_fs(spark, f"{store}/commits/{nxt}")
-    fs.create(p, True).close()
+    commit = fs.create(p, False)  # fails if another run has committed this version
+    commit.writeUTF(run)
+    commit.close()
     return nxt
 
 

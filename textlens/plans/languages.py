@@ -16,18 +16,19 @@ LANGUAGE_CODES = ("EN", "PL", "DE", "CS")
 CLUSTERS = 4
 
 
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Letter profiles of every document with enough letters, stored once for
+def _profiles(spark: SparkSession, data_dir: str, min_letters: int) -> DataFrame:
+    """Letter profiles of every document with so many letters, stored once for
     the model's iterations and the scoring pass."""
     docs = corpus_documents(spark, data_dir)
-    return materialize(classify.letter_profiles(docs, ["corpus", "lang", *DOCUMENT_KEY]))
+    return materialize(classify.letter_profiles(docs, ["corpus", "lang", *DOCUMENT_KEY],
+                                                min_letters=min_letters))
 
 
 def language_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on documents of corpora configured as EN, PL, DE or CS, save the
     model to the work folder and label every document with at least 200
     letters.  Columns: corpus, origin, source_id, path, predicted."""
-    profiles = _profiles(spark, data_dir)
+    profiles = _profiles(spark, data_dir, classify.MIN_LETTERS)
     model = classify.fit_language_classifier(
         profiles.where(F.col("lang").isin(*LANGUAGE_CODES)))
     model.write().overwrite().save(new_work_path(spark, "language_classifier") + "/model")
@@ -35,10 +36,10 @@ def language_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def letter_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group documents with at least 200 letters into clusters of similar
+    """Group all documents into clusters of similar
     letter profiles, without labels.
     Columns: corpus, lang, origin, source_id, path, cluster."""
-    profiles = _profiles(spark, data_dir)
+    profiles = _profiles(spark, data_dir, 0)
     model = classify.fit_letter_clusters(profiles, CLUSTERS)
     return model.transform(profiles).select("corpus", "lang", *DOCUMENT_KEY,
                                             F.col("cluster").cast("int").alias("cluster"))

@@ -90,9 +90,17 @@ ARCHIVE_ENTRY_SCHEMA = T.StructType([
 UNZIP_CHUNK_BYTES = 64 * 1024 * 1024
 
 
+def _check_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> None:
+    """Read a member to its end, which raises if its data or checksum is bad."""
+    with archive.open(info) as member:
+        while member.read(1 << 20):
+            pass
+
+
 def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One output row per top-level ``.txt`` member of each archive, read from
-    memory (nothing is extracted to disk).  An archive that cannot be opened
+    memory (nothing is extracted to disk).  An archive that cannot be opened,
+    or has a damaged text member,
     gives one row with ``readable`` false and no member; a readable archive
     without text members gives one row with ``readable`` true and no member,
     so that every archive is accounted for.
@@ -109,6 +117,8 @@ def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
                 infos = [i for i in zf.infolist()
                          if not i.is_dir() and is_top_level_text_name(i.filename)]
+                for info in infos:
+                    _check_member(zf, info)
             except Exception:
                 yield pd.DataFrame([{**base, "readable": False, "member": None,
                                      "content": None}], columns=columns)

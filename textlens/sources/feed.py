@@ -12,7 +12,7 @@ others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,36 +46,50 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def classify_bodies(snapshots: DataFrame) -> DataFrame:
-    """Add ``problem``: NULL for a usable body, else ``invalid_json`` (not one
+    """Add ``data``, the JSON text of each element of the body's ``data`` array,
+    and ``problem``: NULL for a usable body, else ``invalid_json`` (not one
     complete JSON value) or ``no_data`` (JSON, but no ``data`` array)."""
-    # One complete value: wrapped in brackets it must be an array of exactly
-    # one element, which rejects truncated bodies and trailing text alike.
-    complete = (F.try_parse_json("body").isNotNull()
-                & (F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1))
-    data = F.expr("try_variant_get(try_parse_json(body), '$.data', 'array<variant>')")
-    return snapshots.withColumn("problem", F.when(~F.coalesce(complete, F.lit(False)),
-                                                  F.lit(INVALID_JSON))
-                                .when(data.isNull(), F.lit(NO_DATA)))
+    def elements(before: str, after: str) -> Column:
+        return F.json_array_length(F.concat(F.lit(before), F.col("body"), F.lit(after)))
+
+    # One complete value adds exactly one element to an array, at its end as
+    # well as in its middle; truncated bodies and trailing text do not.
+    complete = (elements("[", "]") == 1) & (elements("[0,", ",0]") == 3)
+    parsed = snapshots.withColumn("data", F.from_json("body", ENVELOPE_SCHEMA)["data"])
+    return parsed.withColumn("problem", F.when(~F.coalesce(complete, F.lit(False)), F.lit(INVALID_JSON))
+                             .when(F.col("data").isNull(), F.lit(NO_DATA)))
+
+
+def _text(field: str) -> Column:
+    """A field of the record if it is a JSON string.
+
+    A search through an array keeps the quotes of strings, which tells them
+    from numbers and objects."""
+    raw = F.get_json_object(F.concat(F.lit("["), F.col("elem"), F.lit("]")), f"$[*].{field}")
+    return F.when(raw.startswith('"'), F.col(f"r.{field}"))
+
+
+def _finite(value: Column) -> Column:
+    """JSON has no NaN or infinite numbers; such values were strings."""
+    return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
 
 
 def records_from(snapshots: DataFrame) -> DataFrame:
     """Flat typed records of usable snapshots (see module docstring)."""
     ok = classify_bodies(distinct_snapshots(snapshots)).where(F.col("problem").isNull())
-    env = F.from_json("body", ENVELOPE_SCHEMA)
-    elems = ok.select("snapshot_id", "fetched_at", F.explode(env["data"]).alias("elem"))
-    r = F.from_json("elem", RECORD_SCHEMA)
-    rec = elems.select("snapshot_id", "fetched_at", r.alias("r"))
+    elems = ok.select("snapshot_id", "fetched_at", F.explode("data").alias("elem"))
+    rec = elems.select("snapshot_id", "fetched_at", "elem", F.from_json("elem", RECORD_SCHEMA).alias("r"))
     calc = F.col("r.latest_data.calculated")
     return rec.select(
         "snapshot_id", "fetched_at",
-        F.col("r.name").alias("name"), F.col("r.code").alias("code"),
+        _text("name").alias("name"), _text("code").alias("code"),
         F.col("r.population").alias("population"),
-        F.expr("try_cast(r.updated_at as timestamp)").alias("updated_at"),
+        _text("updated_at").try_cast("timestamp").alias("updated_at"),
         F.col("r.latest_data.confirmed").alias("confirmed"),
         F.col("r.latest_data.deaths").alias("deaths"),
-        calc["cases_per_million_population"].alias("cases_per_million"),
-        calc["death_rate"].alias("death_rate"),
-        calc["recovery_rate"].alias("recovery_rate"))
+        _finite(calc["cases_per_million_population"]).alias("cases_per_million"),
+        _finite(calc["death_rate"]).alias("death_rate"),
+        _finite(calc["recovery_rate"]).alias("recovery_rate"))
 
 
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:

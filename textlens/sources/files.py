@@ -44,7 +44,8 @@ def scan_corpus_files(spark: SparkSession, root: str, corpora: DataFrame) -> Dat
                  .select(F.regexp_replace("path", "^.*?" + _quote(root) + "/", "").alias("rel"),
                          "content"))
         files = files.withColumn("folder", F.regexp_extract("rel", r"^(.*/)[^/]*$", 1))
-        parts.append(files.join(F.broadcast(langs.drop("archive_name")), "folder", "inner")
+        folders_of = langs.drop("archive_name").withColumn("folder", F.concat(F.rtrim("folder", F.lit("/")), F.lit("/")))
+        parts.append(files.join(folders_of, "folder", "inner")
                      .select("corpus", "lang", F.lit("folder").alias("origin"),
                              F.lit(None).cast("long").alias("source_id"),
                              F.col("rel").alias("path"), "content"))

@@ -18,21 +18,24 @@ from pyspark.sql import types as T
 
 from textlens.operators.ranking import top_k
 from textlens.session import hadoop_fs, path_exists
-from textlens.sources.tables import SCHEMAS
+from textlens.sources.tables import SCHEMAS, table_path
 
 BATCH = "_batch"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the Parquet files of table ``name`` arriving in ``folder`` as a
-    stream, with the table's declared schema.  ``glob`` selects the files
-    (default ``<name>.parquet``; ``*.parquet`` for a folder of one table)."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", glob or f"{name}.parquet"))
+    """Read table ``name`` in ``folder`` as a stream, with its declared schema.
+
+    By default that is ``<name>.parquet``, one file or a folder of part files.
+    With ``glob``, all files of ``folder`` that match it belong to the table."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if glob:
+        return reader.option("pathGlobFilter", glob).parquet(folder)
+    # Written as a pattern, the path may be a single file; a plain path must be a folder.
+    return reader.parquet(table_path(folder, name)[:-1] + "[t]")
 
 
 class KeyedTable:
