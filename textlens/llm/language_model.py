@@ -33,33 +33,29 @@ class WordHashes(dict):
 
 
 class Grams:
-    """The n-grams of a block of texts.
+    """The n-grams of a block of texts, hashed.
 
-    ``keys[k]`` are the sorted distinct hashes of (k+1)-grams; ``ids[k][i]`` is
-    the place in it of the one that ends at token i, or -1 near a text's start.
+    ``grams[k][i]`` is the (k+1)-gram that ends at token i, if ``whole[k][i]``;
+    near the start of a text there is none.
     """
 
     def __init__(self, texts: pa.ChunkedArray, order: int):
         hashes, tokens = WordHashes(), []
-        for text in texts.cast(pa.large_binary()).to_pylist():
-            words = (text or b"").lower().split()
+        for text in texts.cast(pa.large_binary()):
+            words = (text.as_py() or b"").lower().split()
             words.append(END)
             tokens.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
         self.lengths = np.array([len(t) for t in tokens], np.int64)
         self.stops = np.cumsum(self.lengths)
         self.starts = self.stops - self.lengths
         words = np.concatenate(tokens)
-        place = np.arange(len(words)) - np.repeat(self.starts, self.lengths)
-        self.keys, self.ids, gram = [], [], words
-        for k in range(order):
-            if k:
-                gram = np.concatenate([gram[:1], gram[:-1] * MIX + words[1:]])
-            whole = place >= k
-            keys, inverse = np.unique(gram[whole], return_inverse=True)
-            ids = np.full(len(words), -1)
-            ids[whole] = inverse
-            self.keys.append(keys)
-            self.ids.append(ids)
+        self.grams, self.whole = [words], [np.ones(len(words), bool)]
+        for k in range(1, order):
+            longer, whole = self.grams[-1].copy(), self.whole[-1].copy()
+            longer[1:] = longer[:-1] * MIX + words[1:]
+            whole[np.minimum(self.starts + k - 1, self.stops - 1)] = False
+            self.grams.append(longer)
+            self.whole.append(whole)
 
 
 def _shard_starts(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -72,8 +68,11 @@ def ask_shards(table: pa.Table, order: int, shards: int) -> pa.Table:
     grams = Grams(table.column("text"), order)
     training = np.repeat(~table.column("held_out").to_numpy(), grams.lengths)
     rows = []
-    for k, (keys, ids) in enumerate(zip(grams.keys, grams.ids)):
-        counts = np.bincount(ids[training & (ids >= 0)], minlength=len(keys)).astype("<u4")
+    for k, (gram, whole) in enumerate(zip(grams.grams, grams.whole)):
+        keys = np.unique(gram[whole])
+        learned, times = np.unique(gram[whole & training], return_counts=True)
+        counts = np.zeros(len(keys), "<u4")
+        counts[np.searchsorted(keys, learned)] = times
         starts = _shard_starts(keys, shards)
         rows += [(k, shard, keys[a:b].tobytes(), counts[a:b].tobytes())
                  for shard, (a, b) in enumerate(zip(starts, starts[1:]))]
@@ -101,43 +100,44 @@ def answer_blocks(table: pa.Table) -> pa.Table:
 class BackoffAutomaton:
     """Smoothed n-grams as states and arcs, for the n-grams of one block.
 
-    The state after a token is the longest known n-gram that ends there.  An
-    arc carries the log10 probability of its token.  A state without an arc
-    for the next token passes it to the state one word shorter, at the weight
-    of its failure arc.  Probabilities of known n-grams are their counts
-    smoothed with ``prior`` observations spread as the shorter context says.
+    The state after a token is the longest n-gram that ends there.  An arc
+    carries the log10 probability of its token.  A state without an arc for
+    the next token passes it to the state one word shorter, at the weight of
+    its failure arc.  Probabilities of known n-grams are their counts smoothed
+    with ``prior`` observations spread as the shorter context says.
+
+    Arcs and failure arcs are stored by the token at which the block's texts
+    meet them: ``arcs[k][i]`` leads from the state of k words over token i (1
+    if there is no such arc), ``failures[k][i]`` leaves the state of k + 1
+    words that token i leads to.
     """
 
-    def __init__(self, grams: Grams, counts: list[np.ndarray], total: int, distinct: int, prior: float):
-        self.ids = [ids.tolist() for ids in grams.ids]
+    def __init__(self, counts: list[np.ndarray], total: int, distinct: int, prior: float):
         self.arcs, self.failures = [], []
         for k, count in enumerate(counts):
             if k == 0:
                 chance = (count + 1.0) / (total + distinct + 1.0)
-                known = chance
+                self.base, self.known = np.log10(chance), count > 0
+                self.arcs.append(self.base)
             else:
-                at = np.zeros(len(count), int)
-                whole = np.flatnonzero(grams.ids[k] >= 0)
-                at[grams.ids[k][whole]] = whole  # any place where the n-gram ends
-                context = counts[k - 1][grams.ids[k - 1][at - 1]]
-                shorter = chance[grams.ids[k - 1][at]]
-                chance = (count + prior * shorter) / (context + prior)
-                known = np.where(count > 0, chance, 1.0)
-            self.arcs.append(np.log10(known).tolist())
-            self.failures.append(np.log10(prior / (count + prior)).tolist())
-        self.known = [(count > 0).tolist() for count in counts]
+                context = np.concatenate([[0], counts[k - 1][:-1]])
+                chance = (count + prior * chance) / (context + prior)
+                self.arcs.append(np.where(count > 0, np.log10(chance), 1.0))
+            self.failures.append(np.log10(prior / (count + prior)))
 
     def score(self, start: int, stop: int) -> float:
         """Log10 probability of the tokens from ``start`` to ``stop``, in one pass."""
-        total, words = 0.0, 0  # words: how many the state holds
-        longest = len(self.ids) - 1
-        for i in range(start, stop):
-            while words and not self.known[words][self.ids[words][i]]:
+        arcs = [arc[start:stop].tolist() for arc in self.arcs]
+        failures = [failure[start:stop].tolist() for failure in self.failures]
+        total, words, longest = 0.0, 0, len(arcs) - 1  # words: how many the state holds
+        for i in range(stop - start):
+            arc = arcs[words][i]
+            while arc > 0:
                 words -= 1
-                total += self.failures[words][self.ids[words][i - 1]]
-            gram = self.ids[words][i]
-            total += self.arcs[words][gram]
-            if words < longest and self.known[words][gram]:
+                total += failures[words][i - 1]
+                arc = arcs[words][i]
+            total += arc
+            if words < longest:
                 words += 1
         return total
 
@@ -145,19 +145,21 @@ class BackoffAutomaton:
 def score_block(docs: pa.Table, answers: pa.Table, order: int, prior: float) -> pa.Table:
     grams = Grams(docs.column("text"), order)
     rows = sorted(answers.to_pylist(), key=lambda row: (row["length"], row["shard"]))
-    counts = [np.concatenate([np.frombuffer(r["counts"], "<u8") for r in rows if r["length"] == k]).astype(np.int64)
-              for k in range(order)]
+    counts = []
+    for k, (gram, whole) in enumerate(zip(grams.grams, grams.whole)):
+        answer = np.concatenate([np.frombuffer(r["counts"], "<u8") for r in rows if r["length"] == k])
+        count = np.zeros(len(gram), np.int64)
+        count[whole] = answer[np.unique(gram[whole], return_inverse=True)[1]]
+        counts.append(count)
     total = sum(r["total"] for r in rows if r["length"] == 0)
     distinct = sum(r["distinct"] for r in rows if r["length"] == 0)
-    model = BackoffAutomaton(grams, counts, total, distinct, prior)
-    words = grams.ids[0]
-    base = np.log10((counts[0] + 1.0) / (total + distinct + 1.0))[words]
+    model = BackoffAutomaton(counts, total, distinct, prior)
     return pa.table({
         "doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"),
         "n_tokens": pa.array(grams.lengths, pa.int64()),
-        "n_known": pa.array(np.add.reduceat((counts[0] > 0)[words], grams.starts, dtype=np.int64), pa.int64()),
+        "n_known": pa.array(np.add.reduceat(model.known, grams.starts, dtype=np.int64), pa.int64()),
         "train_tokens": pa.array([total] * docs.num_rows, pa.int64()),
-        "base_score": pa.array(np.add.reduceat(base, grams.starts), pa.float64()),
+        "base_score": pa.array(np.add.reduceat(model.base, grams.starts), pa.float64()),
         "score": pa.array([model.score(a, b) for a, b in zip(grams.starts.tolist(), grams.stops.tolist())],
                           pa.float64())})
 
