@@ -1,14 +1,10 @@
 """Frequency tables: words, characters, length classes and token totals.
 
-All counts are built by exploding only ``keys`` and the term, so Spark's
-partial (map-side) hash aggregation collapses the rows before the shuffle:
-what crosses the network is one row per distinct term per task, not one row
-per occurrence.  A very frequent word of a hot corpus therefore costs no more
-network than a rare one.
-
-:func:`term_counts` counts several kinds of terms in **one** scan and one
-shuffle: every document emits tagged ``(kind, term, weight)`` entries, and a
-single aggregate sums them per ``keys`` and term.
+Words, characters and length classes are all properties of single-space
+tokens.  The tokens are therefore counted first, with partial (map-side)
+aggregation, and everything else is derived from the distinct ones, weighted
+by their counts.  No document is ever cut into single characters, and a
+frequent token of a hot corpus costs no more than a rare one.
 """
 
 from __future__ import annotations
@@ -24,53 +20,34 @@ WORD = "word"        # lower-cased letter/number/underscore words
 CHAR = "char"        # lower-cased characters (each lower-cased on its own)
 CLASS = "class"      # length classes of single-space tokens
 TOKENS = "tokens"    # total single-space tokens (term '')
-WS_WORD = "ws_word"  # lower-cased whitespace-separated words
-
-def _kind_arrays(text: Column, kinds: Sequence[str]) -> Column:
-    """Array of ``(kind, terms, w)``: each kind's raw term array and the
-    weight of each of its terms."""
-    one = F.lit(1).cast("long")
-    parts = []
-    for kind in kinds:
-        if kind == WORD:
-            terms, w = tx.words(text), one
-        elif kind == CHAR:
-            terms, w = tx.characters(text), one
-        elif kind == CLASS:
-            terms, w = tx.tokens(text), one
-        elif kind == TOKENS:
-            terms, w = F.array(F.lit("")), tx.token_count(text)
-        elif kind == WS_WORD:
-            terms, w = tx.whitespace_words(F.lower(text)), one
-        else:
-            raise ValueError(f"unknown term kind {kind!r}")
-        parts.append(F.struct(F.lit(kind).alias("kind"), terms.alias("terms"), w.alias("w")))
-    return F.array(*parts)
-
-
-def _term_key(kind: Column, raw: Column) -> Column:
-    """The counted term of a raw piece: lower-cased words and characters,
-    the length class of a token, the piece itself otherwise."""
-    return (F.when(kind.isin(WORD, CHAR), F.lower(raw))
-            .when(kind == CLASS, tx.length_class(raw))
-            .otherwise(raw))
+
+
+def token_counts(docs: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
+    """``keys + [token, n]``: single-space tokens, empty ones included."""
+    keys = list(keys)
+    pieces = docs.select(*keys, F.explode(tx.tokens(F.col(text_col))).alias("token"))
+    return pieces.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _terms_of(token: Column, kind: str) -> Column:
+    """The terms of one kind that a token holds."""
+    return {WORD: lambda: tx.words(token), CHAR: lambda: tx.characters(token),
+            CLASS: lambda: F.array(tx.length_class(token)), TOKENS: lambda: F.array(F.lit(""))}[kind]()
 
 
 def term_counts(docs: DataFrame, keys: Sequence[str], kinds: Sequence[str],
                 text_col: str = "text") -> DataFrame:
-    """Count terms of several kinds per ``keys`` in one pass.
+    """Count terms of several kinds per ``keys`` in one pass over the documents.
 
-    Returns ``keys + [kind, term, n]``.  Each document is exploded first into
-    its kinds and then into their terms - two generators, no per-element
-    lambdas - so the whole pipeline stays in generated code, and only the
-    keys and the term reach the partial aggregation before the shuffle.
+    Returns ``keys + [kind, term, n]``; words and characters are lower-cased.
     """
     keys = list(keys)
-    by_kind = docs.select(*keys, F.explode(_kind_arrays(F.col(text_col), kinds)).alias("k"))
-    pieces = by_kind.select(*keys, F.col("k.kind").alias("kind"), F.col("k.w").alias("w"),
-                            F.explode("k.terms").alias("raw"))
-    return (pieces.groupBy(*keys, "kind", _term_key(F.col("kind"), F.col("raw")).alias("term"))
-            .agg(F.sum("w").alias("n")))
+    parts = F.array(*[F.struct(F.lit(kind).alias("kind"), _terms_of(F.col("token"), kind).alias("terms"))
+                      for kind in kinds])
+    by_kind = token_counts(docs, keys, text_col).select(*keys, "n", F.explode(parts).alias("k"))
+    terms = by_kind.select(*keys, "n", F.col("k.kind").alias("kind"), F.explode("k.terms").alias("raw"))
+    term = F.when(F.col("kind").isin(WORD, CHAR), F.lower("raw")).otherwise(F.col("raw"))
+    return terms.groupBy(*keys, "kind", term.alias("term")).agg(F.sum("n").alias("n"))
 
 
 def word_counts(docs: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
@@ -92,18 +69,13 @@ def whitespace_word_counts(docs: DataFrame, keys: Sequence[str],
 def char_counts(docs: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
     """``keys + [ch, n]``: every code point but space, CR and LF, each
     lower-cased on its own (full mapping; the result may be two code points)."""
-    keys = list(keys)
-    ex = docs.select(*keys, F.explode(tx.characters(F.col(text_col))).alias("c"))
-    return ex.groupBy(*keys, F.lower("c").alias("ch")).agg(F.count(F.lit(1)).alias("n"))
+    return term_counts(docs, keys, [CHAR], text_col).select(*keys, F.col("term").alias("ch"), "n")
 
 
 def length_class_counts(docs: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
     """``keys + [class, n]``: single-space tokens by length class; classes
     without tokens have no row."""
-    keys = list(keys)
-    ex = docs.select(*keys, F.explode(tx.tokens(F.col(text_col))).alias("t"))
-    return ex.groupBy(*keys, tx.length_class("t").alias("class")).agg(
-        F.count(F.lit(1)).alias("n"))
+    return term_counts(docs, keys, [CLASS], text_col).select(*keys, F.col("term").alias("class"), "n")
 
 
 def merge_counts(*tables: DataFrame, keys: Sequence[str], term: str = "word") -> DataFrame:

@@ -90,10 +90,10 @@ def _top_nouns(words: DataFrame, corpora: DataFrame, nouns: DataFrame, pool: int
     langs = corpora.select("corpus", "lang").where(F.col("lang").isNotNull())
     if pool is not None:
         cands = top_k(words, ["corpus"], by_count(), pool, rank_col="pos_in_pool")
-        cands = cands.join(F.broadcast(langs), "corpus", "inner")
+        cands = cands.join(langs, "corpus", "inner")
         kept = lx.keep_nouns(cands, nouns, bounded=True)
     else:
-        cands = words.join(F.broadcast(langs), "corpus", "inner")
+        cands = words.join(langs, "corpus", "inner")
         kept = lx.keep_nouns(cands, nouns)
     return top_k(kept, ["corpus"], by_count(), k).select("corpus", "rank", "word", "n")
 
@@ -133,7 +133,7 @@ def noun_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     words = fq.word_counts(corpus_documents(spark, data_dir), ["corpus"])
     nouns = lx.language_rule_nouns(read_table(spark, data_dir, "lexicon"))
     langs = corpora.select("corpus", "lang").where(F.col("lang").isNotNull())
-    kept = lx.keep_nouns(words.join(F.broadcast(langs), "corpus", "inner"), nouns)
+    kept = lx.keep_nouns(words.join(langs, "corpus", "inner"), nouns)
     ranked = full_rank(kept.select("corpus", "word", "n"), ["corpus"], by_count(),
                        rank_col="noun_rank", few_groups=True)
     return ranked.select("corpus", "word", "n", "noun_rank")
@@ -183,7 +183,7 @@ def _statistics_parts(docs: DataFrame, corpora: DataFrame, nouns: DataFrame,
     pool = (terms.where(F.col("kind") == fq.WORD)
             .select("corpus", F.col("term").alias("word"), "n", "rank"))
     langs = corpora.select("corpus", "lang").where(F.col("lang").isNotNull())
-    kept = lx.keep_nouns(pool.join(F.broadcast(langs), "corpus", "inner"), nouns, bounded=True)
+    kept = lx.keep_nouns(pool.join(langs, "corpus", "inner"), nouns, bounded=True)
     top3 = top_k(kept, ["corpus"], by_count(), TOP_NOUNS, rank_col="noun_rank")
     noun_lists = ranked_list(top3, ["corpus"], "noun_rank",
                              F.struct(F.col("word"), F.col("n")), "top_nouns")
@@ -226,8 +226,7 @@ def author_statistics(spark: SparkSession, data_dir: str, corpus: str,
     """
     corpora = (_catalog(spark, data_dir).where(F.col("corpus") == corpus)
                .select("corpus", F.lit(lang_code).alias("lang")))
-    docs = (corpus_documents(spark, data_dir).where(F.col("corpus") == corpus)
-            .withColumn("lang", F.lit(lang_code)))
+    docs = corpus_documents(spark, data_dir, corpus).withColumn("lang", F.lit(lang_code))
     nouns = lx.language_rule_nouns(read_table(spark, data_dir, "lexicon"))
     report = _statistics_parts(docs, corpora, nouns, [fq.TOKENS, fq.WORD])
     return report.withColumn("lang_code", F.lit(lang_code))
@@ -274,7 +273,7 @@ def vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     top10 = ranked_list(pool.where(F.col("rank") <= TOP_WORDS), ["corpus"], "rank",
                         F.struct("word", "n"), "top_words")
     langs = corpora.select("corpus", "lang").where(F.col("lang").isNotNull())
-    kept = lx.keep_nouns(pool.join(F.broadcast(langs), "corpus", "inner"), nouns, bounded=True)
+    kept = lx.keep_nouns(pool.join(langs, "corpus", "inner"), nouns, bounded=True)
     top3 = top_k(kept, ["corpus"], by_count(), TOP_NOUNS, rank_col="noun_rank")
     noun_lists = ranked_list(top3, ["corpus"], "noun_rank", F.col("word"), "top_nouns")
     return (corpora.select("corpus").join(top10, "corpus", "left")
@@ -437,8 +436,9 @@ def document_language_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     # A NULL marker per document keeps documents without characters in the
     # same single aggregate, instead of a second scan and a join; it sorts
     # after every real character and is dropped from the list.
-    marked = docs.select(*keys, F.explode(F.concat(
-        tx.characters("text"), F.array(F.lit(None).cast("string")))).alias("c"))
+    lines = docs.select(*keys, F.explode(F.split("text", tx.EOL, -1)).alias("line"))
+    marked = lines.select(*keys, F.explode(F.concat(
+        tx.characters("line"), F.array(F.lit(None).cast("string")))).alias("c"))
     chars = marked.groupBy(*keys, F.lower("c").alias("ch")).agg(F.count(F.lit(1)).alias("n"))
     top = top_k(chars, keys, [F.col("ch").isNull(), F.desc("n"), F.asc("ch")], lg.TOP_CHARS + 1)
     lists = ranked_list(top, keys, "rank", F.col("ch"), "top_chars")
@@ -506,7 +506,7 @@ def noun_share(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = fq.word_counts(corpus_documents(spark, data_dir), ["corpus"])
     nouns = (lx.language_rule_nouns(read_table(spark, data_dir, "lexicon"))
              .withColumn("is_noun", F.lit(True)))
-    tagged = (counts.join(F.broadcast(corpora.select("corpus", "lang")), "corpus", "inner")
+    tagged = (counts.join(corpora.select("corpus", "lang"), "corpus", "inner")
               .join(nouns, ["lang", "word"], "left"))
     per = tagged.groupBy("corpus").agg(
         F.sum("n").alias("words"),

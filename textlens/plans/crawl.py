@@ -38,10 +38,13 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book links of each request's latest catalog page, in document order,
     repeats kept.  Columns: request_id, link_no, href."""
-    pages = latest_pages(spark, data_dir).select(
-        F.col("url").alias("catalog_url"), "html")
-    req = _requests(spark, data_dir).select("request_id", "catalog_url")
-    joined = req.join(pages, "catalog_url", "inner")
+    return catalog_links_from(_requests(spark, data_dir), latest_pages(spark, data_dir))
+
+
+def catalog_links_from(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Book links of each request's catalog page among ``pages`` (one row per URL)."""
+    joined = requests.select("request_id", "catalog_url").join(
+        pages.select(F.col("url").alias("catalog_url"), "html"), "catalog_url", "inner")
     links = joined.select("request_id", F.posexplode(
         first_block_links("html", LINK_BLOCK_TAG, LINK_BLOCK_CLASS)).alias("p", "href"))
     return links.select("request_id", (F.col("p") + 1).cast("int").alias("link_no"), "href")
@@ -76,12 +79,13 @@ def _ok_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def followed_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links whose book text was fetched successfully, with the text's word
-    count.  Columns: request_id, link_no, text_url, words."""
-    links = link_slugs(spark, data_dir)
-    books = _ok_texts(spark, data_dir)
-    joined = links.join(books, "text_url", "inner")
-    return joined.select("request_id", "link_no", "text_url",
-                         tx.whitespace_word_count("text").alias("words"))
+    count.  Columns: request_id, link_no, text_url, words.
+
+    Words are counted once for each URL; only the number meets the links."""
+    books = (_ok_texts(spark, data_dir)
+             .select("text_url", tx.whitespace_word_count("text").alias("words")))
+    return (link_slugs(spark, data_dir).join(books, "text_url", "inner")
+            .select("request_id", "link_no", "text_url", "words"))
 
 
 def crawled_book_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,9 +182,12 @@ def crawl_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, the words an author published: followed book texts (each
     link occurrence counts) plus numbered pages (each manifest row counts).
     Columns: request_id, corpus, book_words, page_words, total_words."""
-    return word_totals_from(_requests(spark, data_dir), url_manifest(spark, data_dir),
-                            page_facts(latest_pages(spark, data_dir)),
-                            response_facts(latest_responses(spark, data_dir)))
+    book_words = (followed_books(spark, data_dir).groupBy("request_id")
+                  .agg(F.sum("words").alias("book_words")))
+    page_words = (url_manifest(spark, data_dir).select("request_id", "url")
+                  .join(page_texts(spark, data_dir).select("url", "words"), "url", "inner")
+                  .groupBy("request_id").agg(F.sum("words").alias("page_words")))
+    return totals_per_request(_requests(spark, data_dir), book_words, page_words)
 
 
 def totals_per_request(requests: DataFrame, book_words: DataFrame,

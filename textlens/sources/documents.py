@@ -47,11 +47,11 @@ def folder_files(corpora: DataFrame, book_files: DataFrame) -> DataFrame:
     """Rows of ``book_files`` that are top-level ``.txt`` files of their
     corpus folder, with the raw ``content`` still undecoded.
 
-    The catalog is tiny and fixed-size (one row per author), so it is joined
-    by broadcast; the file table is never shuffled here.
+    Where the catalog is measured as small, as it is with one row per author,
+    it is joined by broadcast and the file table is not shuffled.
     """
     folders = corpora.select("corpus", "folder").where(F.col("folder").isNotNull())
-    files = book_files.join(F.broadcast(folders), "corpus", "inner")
+    files = book_files.join(folders, "corpus", "inner")
     name = F.expr("substring(path, length(folder) + 1)")
     return (files.where(F.col("path").startswith(F.col("folder")))
             .where(top_level_text_name(name))
@@ -172,26 +172,33 @@ def unreadable_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 # all documents
 # --------------------------------------------------------------------------
 
-def raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents of every configured corpus with their raw bytes.
+def raw_documents(spark: SparkSession, data_dir: str, corpus: str | None = None) -> DataFrame:
+    """Documents of every configured corpus, or of one, with their raw bytes.
+
+    Corpora are chosen before their archives are unpacked.
 
     Columns: corpus, lang, origin, source_id, path, content (binary).
     """
-    corpora = read_table(spark, data_dir, "corpora")
-    folder = (folder_files(corpora, spread(read_table(spark, data_dir, "book_files")))
+    def read(name: str) -> DataFrame:
+        rows = read_table(spark, data_dir, name)
+        return rows if corpus is None else rows.where(F.col("corpus") == corpus)
+
+    corpora = read("corpora")
+    folder = (folder_files(corpora, spread(read("book_files")))
               .select("corpus", F.lit("folder").alias("origin"),
                       F.col("file_id").alias("source_id"), "path", "content"))
-    # Members of one archive leave the unpacking task together; a round-robin
-    # exchange hands them to many tasks, so one huge archive does not
-    # serialize the tokenization that follows.
-    archived = (archive_entries(spread(read_table(spark, data_dir, "archives")))
+    # Members of one archive leave the unpacking task together; they are dealt
+    # anew by their measured size, so one huge archive does not serialize the
+    # tokenization that follows.
+    archives = read("archives").join(corpora.select("corpus"), "corpus", "left_semi")
+    archived = (archive_entries(spread(archives))
                 .where(F.col("member").isNotNull())
                 .select("corpus", F.lit("archive").alias("origin"),
                         F.col("archive_id").alias("source_id"),
                         F.col("member").alias("path"), "content")
-                .repartition(spark.sparkContext.defaultParallelism))
+                .hint("rebalance"))
     langs = corpora.select("corpus", "lang")
-    docs = folder.unionByName(archived).join(F.broadcast(langs), "corpus", "inner")
+    docs = folder.unionByName(archived).join(langs, "corpus", "inner")
     return docs.select("corpus", "lang", "origin", "source_id", "path", "content")
 
 
@@ -200,13 +207,14 @@ def documents_from_raw(raw: DataFrame) -> DataFrame:
                       decode_utf8("content").alias("text"))
 
 
-def corpus_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every configured corpus's documents from its folder files and its
-    archives, tagged with corpus and language; nothing is deduplicated.
+def corpus_documents(spark: SparkSession, data_dir: str, corpus: str | None = None) -> DataFrame:
+    """Every configured corpus's documents (or those of one ``corpus``) from its
+    folder files and its archives, tagged with corpus and language; nothing is
+    deduplicated.
 
     Columns: corpus, lang, origin, source_id, path, text.
     """
-    return documents_from_raw(raw_documents(spark, data_dir))
+    return documents_from_raw(raw_documents(spark, data_dir, corpus))
 
 
 def write_documents(docs: DataFrame, path: str, mode: str = "overwrite") -> None:
