@@ -88,7 +88,7 @@ def test_catalog_archives_download_and_unpack(spark):
 
     corpora = spark.createDataFrame(
         [("p", "u/good.zip"), ("q", "u/gone.zip"), ("r", None)], "corpus string, archive_url string")
-    archives = fetch.fetch_catalog_archives(corpora, transport=make_transport(payload))
+    archives = fetch.fetch_catalog_archives(corpora, lambda urls: fetch.fetch(urls, make_transport(payload)))
     rows = archive_members_from(archives).collect()
     assert [(r.corpus, r.member, r.text) for r in rows] == [("p", "a.txt", "ala ma kota")]
 

@@ -9,11 +9,12 @@ in code-point order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlens.operators.ranking import top_k
-from textlens.sources.feed import feed_records
+from textlens.sources.feed import distinct_snapshots, feed_records, records_from
+from textlens.sources.tables import read_table
 
 
 def rates_from(records: DataFrame) -> DataFrame:
@@ -197,3 +198,43 @@ SELECT name, updated_at, snapshot_id, cases_per_million,
 FROM (SELECT DISTINCT name, updated_at, snapshot_id, cases_per_million
       FROM records WHERE population IS NOT NULL AND updated_at IS NOT NULL)
 """
+
+
+def world_rate_from(snapshots: DataFrame) -> DataFrame:
+    """Cases per million of all countries together, as known at each snapshot.
+
+    A country counts with the newest record that any snapshot had brought by
+    then.  Each country's history gives only what its record changes in the
+    world's sums; adding up those changes, one row per fetch time, gives the
+    sums at each time.
+    """
+    newest = F.struct("updated_at", "snapshot_id", "confirmed", "population")
+    usable = records_from(snapshots).where(
+        F.col("name").isNotNull() & F.col("updated_at").isNotNull() & F.col("confirmed").isNotNull()
+        & (F.col("population") > 0))
+    history = Window.partitionBy("name").orderBy("fetched_at")
+    known = (usable.groupBy("name", "fetched_at").agg(F.max(newest).alias("best"))
+             .withColumn("best", F.max("best").over(history))
+             .withColumn("last", F.lag("best").over(history)))
+
+    def change(field: str) -> Column:
+        return F.sum(F.col(f"best.{field}") - F.coalesce(f"last.{field}", F.lit(0))).alias(field)
+
+    changes = known.groupBy("fetched_at").agg(
+        F.count(F.when(F.col("last").isNull(), 1)).alias("countries"), change("population"), change("confirmed"))
+    names = ["countries", "population", "confirmed"]
+    times = distinct_snapshots(snapshots).select("snapshot_id", "fetched_at")
+    # One row per fetch time, however many countries or records there are.
+    so_far = Window.orderBy("fetched_at")
+    sums = (times.select("fetched_at").distinct().join(changes, "fetched_at", "left")
+            .select("fetched_at", *[F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(c) for c in names]))
+    return (times.join(sums, "fetched_at").where(F.col("countries") > 0)
+            .select("snapshot_id", "fetched_at", *names,
+                    (F.col("confirmed") * 1000000 / F.col("population")).alias("cases_per_million")))
+
+
+def world_case_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The world's cases per million at each feed snapshot.
+    Columns: snapshot_id, fetched_at, countries, population, confirmed,
+    cases_per_million."""
+    return world_rate_from(read_table(spark, data_dir, "feed_snapshots"))

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textlens.plans import corpus, crawl, feed, languages
+from textlens.plans import authors, corpus, crawl, feed, languages
 from textlens.session import new_work_path
 from textlens.sources import documents, feed as feed_source
 
@@ -120,3 +120,9 @@ def language_predictions_table(spark: SparkSession, data_dir: str,
     """The language classifier's predictions (the model is saved by the
     training step), written."""
     return publish(languages.language_classifier(spark, data_dir), "language_classifier", (), out)
+
+
+def repaired_documents_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """:func:`~textlens.plans.authors.repaired_documents`, written partitioned
+    by corpus."""
+    return publish(authors.repaired_documents(spark, data_dir), "repaired_documents", ["corpus"], out)

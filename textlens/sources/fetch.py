@@ -48,16 +48,18 @@ def _fetch_batches(transport: Transport, concurrency: int, timeout: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             for batch in batches:
-                urls = list(batch["url"])
-                results = list(pool.map(lambda u: transport(u, timeout), urls))
-                now = datetime.now(timezone.utc)
-                yield pd.DataFrame({
-                    "url": urls,
-                    "fetched_at": [now] * len(urls),
-                    "status": pd.array([r[0] for r in results], dtype="Int32"),
-                    "content": [r[1] for r in results],
-                    "error": [r[2] for r in results],
-                })
+                # One row for each request in flight, so few bodies are held at once.
+                for start in range(0, len(batch), concurrency):
+                    urls = list(batch["url"][start:start + concurrency])
+                    results = list(pool.map(lambda u: transport(u, timeout), urls))
+                    now = datetime.now(timezone.utc)
+                    yield pd.DataFrame({
+                        "url": urls,
+                        "fetched_at": [now] * len(urls),
+                        "status": pd.array([r[0] for r in results], dtype="Int32"),
+                        "content": [r[1] for r in results],
+                        "error": [r[2] for r in results],
+                    })
     return run
 
 
@@ -99,17 +101,19 @@ def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["http_responses"]).parquet(path)
 
 
-def fetch_catalog_archives(corpora: DataFrame, transport: Transport = http_get,
-                           concurrency: int = 4, timeout: float = 60.0) -> DataFrame:
+def fetch_catalog_archives(corpora: DataFrame,
+                           fetcher: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Download the ZIP archive each catalog corpus names (``archive_url``)
     into rows shaped like the ``archives`` table, ready for
     :func:`textlens.sources.documents.archive_entries`.  Failed downloads
     (no answer, or a status other than 200) give no row; ``archive_id`` is a
-    64-bit hash of the URL.  Columns: archive_id, corpus, url, fetched_at,
-    content."""
+    64-bit hash of corpus and URL.  ``fetcher`` turns URLs into responses, by
+    default over HTTP with more time for each.
+    Columns: archive_id, corpus, url, fetched_at, content."""
     urls = (corpora.select("corpus", F.col("archive_url").alias("url"))
             .where(F.col("url").isNotNull()))
-    got = fetch(urls.select("url"), transport, concurrency, timeout)
+    fetcher = fetcher or (lambda table: fetch(table, concurrency=4, timeout=60.0))
+    got = fetcher(urls.select("url").distinct())
     ok = got.where((F.col("status") == 200) & F.col("content").isNotNull())
     return ok.join(urls, "url", "inner").select(
-        F.xxhash64("url").alias("archive_id"), "corpus", "url", "fetched_at", "content")
+        F.xxhash64("corpus", "url").alias("archive_id"), "corpus", "url", "fetched_at", "content")
