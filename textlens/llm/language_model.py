@@ -58,13 +58,29 @@ class Grams:
             self.whole.append(whole)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers with their first bytes side by side, then their second ones, and so on.
+
+    Small numbers leave long runs of zeros, which shuffles compress well.
+    """
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(planes: pa.BinaryScalar, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(planes.as_py(), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
 def _shard_starts(keys: np.ndarray, shards: int) -> np.ndarray:
     edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
 def ask_shards(table: pa.Table, order: int, shards: int) -> pa.Table:
-    """One question for each n-gram length and shard: the block's n-grams and their training counts."""
+    """One question for each n-gram length and shard: the block's n-grams and their training counts.
+
+    The n-grams are sorted and given by their distances, which are small.
+    """
     grams = Grams(table.column("text"), order)
     training = np.repeat(~table.column("held_out").to_numpy(), grams.lengths)
     rows = []
@@ -74,7 +90,7 @@ def ask_shards(table: pa.Table, order: int, shards: int) -> pa.Table:
         counts = np.zeros(len(keys), "<u4")
         counts[np.searchsorted(keys, learned)] = times
         starts = _shard_starts(keys, shards)
-        rows += [(k, shard, keys[a:b].tobytes(), counts[a:b].tobytes())
+        rows += [(k, shard, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b]))
                  for shard, (a, b) in enumerate(zip(starts, starts[1:]))]
     lengths, numbers, keys, counts = zip(*rows)
     return pa.table({"block": pa.array([table.column("block")[0].as_py()] * len(rows), pa.int64()),
@@ -84,15 +100,15 @@ def ask_shards(table: pa.Table, order: int, shards: int) -> pa.Table:
 
 def answer_blocks(table: pa.Table) -> pa.Table:
     """Corpus counts for every question to one shard, in the order of its n-grams."""
-    asked = [np.frombuffer(keys.as_py(), "<u8") for keys in table.column("keys")]
-    counts = np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in table.column("counts")])
+    asked = [np.cumsum(_unpacked(steps, "<u8"), dtype=np.uint64) for steps in table.column("keys")]
+    counts = np.concatenate([_unpacked(counts, "<u4") for counts in table.column("counts")])
     keys, inverse = np.unique(np.concatenate(asked), return_inverse=True)
     totals = np.bincount(inverse, counts, minlength=len(keys)).astype("<u8")
     answers = np.split(totals[inverse], np.cumsum([len(a) for a in asked])[:-1])
     size = table.num_rows
     return pa.table({"block": table.column("block"), "length": table.column("length"),
                      "shard": table.column("shard"),
-                     "counts": pa.array([a.tobytes() for a in answers], pa.binary()),
+                     "counts": pa.array([_packed(a) for a in answers], pa.binary()),
                      "distinct": pa.array([int((totals > 0).sum())] * size, pa.int64()),
                      "total": pa.array([int(totals.sum())] * size, pa.int64())})
 
@@ -144,10 +160,12 @@ class BackoffAutomaton:
 
 def score_block(docs: pa.Table, answers: pa.Table, order: int, prior: float) -> pa.Table:
     grams = Grams(docs.column("text"), order)
-    rows = sorted(answers.to_pylist(), key=lambda row: (row["length"], row["shard"]))
+    answers = answers.sort_by([("length", "ascending"), ("shard", "ascending")])
+    rows = answers.drop_columns("counts").to_pylist()
+    answered = [_unpacked(counts, "<u8") for counts in answers.column("counts")]
     counts = []
     for k, (gram, whole) in enumerate(zip(grams.grams, grams.whole)):
-        answer = np.concatenate([np.frombuffer(r["counts"], "<u8") for r in rows if r["length"] == k])
+        answer = np.concatenate([a for a, r in zip(answered, rows) if r["length"] == k])
         count = np.zeros(len(gram), np.int64)
         count[whole] = answer[np.unique(gram[whole], return_inverse=True)[1]]
         counts.append(count)
