@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textlens.llm.encoding import decode_documents, encode_documents
-from textlens.llm.token_counts import count_merged, count_tokens
+from textlens.llm.token_counts import Merges, count_tokens
 from textlens.llm.vocabularies import byte_encoding, tokenizer_file
 
 
@@ -40,7 +40,7 @@ def test_counts_equal_the_library(docs, no_docs, texts):
 
 
 def test_merges_take_the_lowest_rank_then_the_leftmost():
-    ranks = {("a", "a"): 0, ("aa", "b"): 1, ("b", "c"): 2}
-    assert count_merged(list("aaab"), ranks) == 3  # aa a b
-    assert count_merged(list("aabc"), ranks) == 2  # aab c
-    assert count_merged(list("x"), ranks) == 1
+    merges = Merges([("a", "a"), ("aa", "b"), ("b", "c")])
+    assert merges.count(list("aaab")) == 3  # aa a b
+    assert merges.count(list("aabc")) == 2  # aab c
+    assert merges.count(list("x")) == 1
