@@ -1,8 +1,9 @@
 """Fetch a table of URLs over HTTP and save the responses.
 
-Every distinct URL is fetched once: URLs are spread over tasks by hash, and
-each task runs at most ``concurrency`` requests at a time with a timeout per
-request.  The result - status, body and error per URL - is written to a table
+Every distinct URL is fetched once.  URLs are dealt to a fixed number of tasks
+by host, and each task runs a few requests at a time with a timeout per
+request, so neither the web nor a single host sees more requests at once than
+allowed, however large the cluster.  The result - status, body and error per URL - is written to a table
 before anything reads it, because Spark may run a task more than once and a
 fetch is a side effect; analysis jobs only ever read the saved log.
 
@@ -64,14 +65,19 @@ def _fetch_batches(transport: Transport, concurrency: int, timeout: float):
 
 
 def fetch(urls: DataFrame, transport: Transport = http_get, concurrency: int = 8,
-          timeout: float = 10.0, partitions: int | None = None) -> DataFrame:
+          timeout: float = 10.0, at_once: int = 256, per_host: int = 16) -> DataFrame:
     """Responses for the distinct non-null ``url`` values of ``urls``
-    (lazy: write the result once with :func:`save_responses`).
+    (lazy: write the result once with :func:`save_responses`).  A task runs
+    ``concurrency`` requests at a time; all tasks together run at most
+    ``at_once``, and at most ``per_host`` to one host (neither limit goes
+    below ``concurrency``).
     Columns: url, fetched_at, status, content, error."""
     spark = urls.sparkSession
     ship_package(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
-    distinct = urls.select("url").where(F.col("url").isNotNull()).distinct().repartition(n, "url")
+    host = F.lower(F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")))
+    lane = F.pmod(F.xxhash64("url"), F.lit(max(1, per_host // concurrency)))
+    distinct = (urls.select("url").where(F.col("url").isNotNull()).distinct()
+                .repartition(max(1, at_once // concurrency), host, lane))
     return distinct.mapInPandas(_fetch_batches(transport, concurrency, timeout),
                                 SCHEMAS["http_responses"])
 
