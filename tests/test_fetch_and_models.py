@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from textlens.operators import topics
 from textlens.plans import languages
 from textlens.sources import fetch
 from textlens.sources.documents import corpus_documents
@@ -33,6 +34,33 @@ def test_fetch_each_url_once(spark, small_dir, scratch):
         assert (bytes(r.content) if r.content is not None else None) == body
 
 
+def test_fetches_keep_to_their_limits(spark):
+    urls = spark.range(400).select(F.concat(
+        F.lit("http://host"), (F.col("id") % 4).cast("string"), F.lit("/"), F.col("id").cast("string")).alias("url"))
+    urls = urls.unionByName(spark.createDataFrame([("no url at all",), (None,)], "url string"))
+    rows = fetch.fetch(urls, _fake_transport(), concurrency=2, at_once=12, per_host=4).select(
+        "url", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 401 and len({r.task for r in rows}) <= 12 // 2
+    for host in range(4):
+        assert len({r.task for r in rows if r.url.startswith(f"http://host{host}/")}) <= 4 // 2
+
+
+def test_topics_part_documents_by_theme(spark):
+    # Made-up texts of two themes that share a few words.
+    themes = ["harbour sailor anchor voyage captain", "meadow orchard harvest plough farmer"]
+    rows = [(i, " ".join([themes[i % 2]] * 8 + ["morning"])) for i in range(40)] + [(40, None), (41, "")]
+    found = topics.find_topics(spark.createDataFrame(rows, "id int, text string"), k=2, iterations=40,
+                               common=0.6).collect()
+    assert len(found) == 2 * len(rows)
+    main = {r.id: r for r in found if r.share > 0.5}
+    assert set(main) == set(range(40))
+    assert {main[i].topic for i in range(0, 40, 2)} != {main[i].topic for i in range(1, 40, 2)}
+    for i in (0, 1):
+        assert {main[j].topic for j in range(i, 40, 2)} == {main[i].topic}
+        assert set(themes[i].split()) <= set(main[i].words[:5])
+    assert all(r.share == 0 for r in found if r.id >= 40)
+
+
 def test_language_classifier_accuracy(spark, small_dir):
     pred = languages.language_classifier(spark, small_dir)
     docs = corpus_documents(spark, small_dir).select("origin", "source_id", "path", "lang")

@@ -1,12 +1,12 @@
 """Language jobs with learned models: a classifier trained on the configured
-corpus languages, and unsupervised letter-profile clusters."""
+corpus languages, unsupervised letter-profile clusters, and topics."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.operators import classify
+from textlens.operators import classify, topics
 from textlens.session import materialize, new_work_path
 from textlens.sources.documents import DOCUMENT_KEY, corpus_documents
 
@@ -14,6 +14,8 @@ from textlens.sources.documents import DOCUMENT_KEY, corpus_documents
 LANGUAGE_CODES = ("EN", "PL", "DE", "CS")
 #: Number of letter-profile clusters (one per expected language group).
 CLUSTERS = 4
+#: Number of topics looked for in all corpora together.
+TOPICS = 12
 
 
 def _profiles(spark: SparkSession, data_dir: str, min_letters: int) -> DataFrame:
@@ -43,3 +45,10 @@ def letter_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     model = classify.fit_letter_clusters(profiles, CLUSTERS)
     return model.transform(profiles).select("corpus", "lang", *DOCUMENT_KEY,
                                             F.col("cluster").cast("int").alias("cluster"))
+
+
+def document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes of all corpora and how much of each every document holds.
+    Columns: corpus, origin, source_id, path, topic, share, words."""
+    docs = corpus_documents(spark, data_dir).select("corpus", *DOCUMENT_KEY, "text")
+    return topics.find_topics(docs, TOPICS)
