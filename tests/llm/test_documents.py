@@ -132,6 +132,16 @@ def test_words_that_reveal_an_entity(spark):
         "only [TERM] here"}
 
 
+def test_words_that_reveal_a_rare_entity(spark):
+    # Made-up people whose names stand beside addresses found in one or two documents.
+    found = ["Nowak at jan@example.org now", "Lis at ewa@example.org", "as Lis at ewa@example.org"]
+    others = ["now at home with an org"] * 1_000 + ["ask Nowak"]
+    table = spark.createDataFrame(list(enumerate(found + others)), "doc_id long, text string")
+    texts = find_personal_data(table).select(redact(F.col("text"), F.col("spans")).alias("text")).distinct().collect()
+    assert {row.text for row in texts} == {
+        "Nowak at [EMAIL] now", "[TERM] at [EMAIL]", "as [TERM] at [EMAIL]", "now at home with an org", "ask Nowak"}
+
+
 def test_licenses(spark, docs, no_docs):
     known = spark.createDataFrame(LICENSE_TEXTS, "license string, text string")
     mit = LICENSE_TEXTS[1][1]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm.common import small
+from textlens.llm.common import BROADCAST_ROWS, small
 from textlens.session import materialize
 
 #: Patterns of personal data, in the order in which kinds are listed.  Each
@@ -20,13 +20,13 @@ PATTERNS = {
 }
 TERM = "term"
 KINDS = [*PATTERNS, TERM]
-#: A word is a candidate for revealing an entity if it stands within this many
-#: characters of it.
+#: Words count as standing beside an entity within this many characters of it.
 WINDOW = 60
-#: Letters that a term has at least, different surroundings in which it must
-#: stand beside an entity, and the share of the entity's information that it
-#: must give away.
-TERM_LETTERS, SUPPORT, DISCLOSURE = 3, 5, 0.8
+#: Letters that a term has at least, and the share of an entity's information
+#: that it must give away.
+TERM_LETTERS, DISCLOSURE = 3, 0.8
+#: Standard errors for a one-sided confidence of 95 %.
+CERTAINTY = 1.645
 SPANS = "array<struct<start:int,end:int,kind:int,text:string>>"
 
 
@@ -96,47 +96,55 @@ def _terms(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(text), r"\P{L}+")), lambda t: F.char_length(t) >= TERM_LETTERS)
 
 
-def revealing_terms(docs: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
+def _least_share(part: Column, whole: Column) -> Column:
+    """Lower confidence bound (Wilson) of the share that ``part`` of ``whole`` cases stands for."""
+    share, z2 = part / whole, CERTAINTY ** 2
+    error = CERTAINTY * F.sqrt(share * (1 - share) / whole + z2 / (4 * whole * whole))
+    return (share + z2 / (2 * whole) - error) / (1 + z2 / whole)
+
+
+def word_documents(docs: DataFrame) -> DataFrame:
+    """In how many documents (``term_docs``) each ``term`` stands."""
+    return (docs.select(F.explode(_terms(F.col("text"))).alias("term"))
+            .groupBy("term").agg(F.count(F.lit(1)).alias("term_docs")))
+
+
+def revealing_terms(docs: DataFrame, words: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Words that give away a protected entity wherever they stand (column ``term``).
 
     An entity is a value that was found as personal data.  Its information is
     how rare it is: log(N / n) for n of N documents.  A word reveals the
     pointwise mutual information of word and entity, estimated from the
     documents that hold both.  Where that reaches the share ``disclosure`` of
-    the entity's information, and the two stand close together in ``support``
-    different surroundings (so that copies of one text count once), the word
-    is a revealing term.
+    the entity's information, the word is a revealing term.  Few documents
+    say little about how often word and entity go together, so the lower
+    confidence bound of that share is used; entities of any number of
+    documents are protected.  ``words`` is what ``word_documents`` gives.
     """
-    span = F.col("span")
-    near = F.concat_ws(" ", F.substring("text", F.greatest(span["start"] - WINDOW, F.lit(0)) + 1,
-                                        F.least(span["start"], F.lit(WINDOW))),
-                       F.substring("text", span["end"] + 1, F.lit(WINDOW)))
-    places = materialize(docs.select("doc_id", "text", F.explode(base_spans(F.col("text"))).alias("span"))
-                         .select("doc_id", span["text"].alias("entity"), near.alias("near")))
-    entities = (places.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_docs"))
-                .where(F.col("entity_docs") >= support))
+    def near(span: Column) -> Column:
+        return F.concat_ws(" ", F.substring("text", F.greatest(span["start"] - WINDOW, F.lit(0)) + 1,
+                                            F.least(span["start"], F.lit(WINDOW))),
+                           F.substring("text", span["end"] + 1, F.lit(WINDOW)))
+
+    held = materialize(
+        docs.select("text", base_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+        .select(F.monotonically_increasing_id().alias("doc"), F.array_distinct("spans.text").alias("entities"),
+                _terms(F.array_join(F.transform("spans", near), " ")).alias("terms")))
     total = F.lit(float(docs.count()))
-    revealed = F.log(total * F.col("both") / (F.col("term_docs") * F.col("entity_docs")))
-    telling = revealed >= disclosure * F.log(total / F.col("entity_docs"))
-    beside = places.select("entity", "doc_id", F.xxhash64("near").alias("near"),
-                           F.explode(_terms(F.col("near"))).alias("term"))
-    # A word is in at least the documents where it stands beside any entity,
-    # which is enough to rule out the common words.
-    at_least = beside.groupBy("term").agg(F.count_distinct("doc_id").alias("term_docs"))
-    pairs = materialize(
-        beside.join(entities, "entity").groupBy("entity", "entity_docs", "term")
-        .agg(F.count_distinct("near").alias("surroundings"), F.count_distinct("doc_id").alias("both"))
-        .where(F.col("surroundings") >= support)
-        .join(at_least, "term").where(telling).drop("term_docs"))
-    if pairs.isEmpty():
-        return pairs.select("term")
-    term_docs = (docs.select(F.explode(_terms(F.col("text"))).alias("term"))
-                 .join(small(pairs.select("term").distinct()), "term", "left_semi")
-                 .groupBy("term").agg(F.count(F.lit(1)).alias("term_docs")))
-    return pairs.join(term_docs, "term").where(telling).select("term").distinct()
-
-
-def find_personal_data(docs: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
+    places = held.select("doc", F.explode("entities").alias("entity"))
+    # A word in more documents than this cannot reveal the entity.
+    most = F.col("entity_docs") / F.pow(F.col("entity_docs") / total, F.lit(1 - disclosure))
+    entities = materialize(places.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs"))
+                           .withColumn("most", most))
+    rare = words.where(F.col("term_docs") <= (entities.agg(F.max("most")).first()[0] or 0.0))
+    revealed = F.log(_least_share(F.col("both"), F.col("term_docs")) * total / F.col("entity_docs"))
+    return (held.select("doc", F.explode("terms").alias("term")).join(rare, "term")
+            .join(places.join(entities, "entity"), "doc").where(F.col("term_docs") <= F.col("most"))
+            .groupBy("entity", "entity_docs", "term", "term_docs").agg(F.count(F.lit(1)).alias("both"))
+            .where(revealed >= disclosure * F.log(total / F.col("entity_docs"))).select("term").distinct())
+
+
+def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Add ``spans`` to the columns of ``docs``: where each whole ``text`` holds personal data.
 
     A span has ``start`` and ``end`` (code points, end exclusive), ``kind`` (an
@@ -147,18 +155,24 @@ def find_personal_data(docs: DataFrame, support: int = SUPPORT, disclosure: floa
     one.
     """
     docs = docs.drop("spans")
-    terms = materialize(revealing_terms(docs.select("doc_id", "text"), support, disclosure))
+    words = materialize(word_documents(docs))
+    terms = materialize(revealing_terms(docs.select("text"), words, disclosure))
     base = base_spans(F.col("row.text"))
     rows = docs.select(F.struct("*").alias("row"))
     if terms.isEmpty():
         return rows.select("row.*", base.alias("spans"))
+    # Fewer than BROADCAST_ROWS words can be in more documents than this; those
+    # that reveal nothing are most of all text and are left out before the join.
+    often = words.agg(F.sum("term_docs")).first()[0] / BROADCAST_ROWS
+    common = words.where(F.col("term_docs") > often).join(terms, "term", "left_anti").select("term")
     # Documents that hold revealing terms get a pattern of just those.
-    patterns = (docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
-                .join(small(terms), "term").groupBy("doc_id")
-                .agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.collect_set("term"), "|"),
-                              F.lit(r")(?!\p{L})")).alias("pattern")))
-    patterns = small(materialize(patterns))
-    rows = rows.join(patterns, F.col("row.doc_id").eqNullSafe(patterns.doc_id), "left")
+    patterns = materialize(
+        docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("term"))
+        .join(F.broadcast(common), "term", "left_anti").join(small(terms), "term").groupBy("doc_id")
+        .agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.collect_set("term"), "|"),
+                      F.lit(r")(?!\p{L})")).alias("pattern")))
+    # Their number grows with the input, so they are not sent to every executor.
+    rows = rows.join(patterns.hint("shuffle_hash"), F.col("row.doc_id").eqNullSafe(patterns.doc_id), "left")
     found = F.when(F.col("pattern").isNotNull(), find_spans(F.col("row.text"), F.col("pattern"), KINDS.index(TERM)))
     rows = rows.select("row", base.alias("base"), F.coalesce(found, F.array().cast(SPANS)).alias("terms"))
     apart = F.filter("terms", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
