@@ -142,6 +142,15 @@ def test_words_that_reveal_a_rare_entity(spark):
         "Nowak at [EMAIL] now", "[TERM] at [EMAIL]", "as [TERM] at [EMAIL]", "now at home with an org", "ask Nowak"}
 
 
+def test_words_that_reveal_an_entity_from_afar(spark):
+    # Made-up letters with a name at the head and an address at the foot.
+    body = " and so on and so on" * 20
+    letters = [f"Zielinska{body} {i} ola@example.org" for i in range(3)]
+    table = spark.createDataFrame(list(enumerate(letters + [body] * 500)), "doc_id long, text string")
+    texts = find_personal_data(table).select(redact(F.col("text"), F.col("spans")).alias("text")).distinct().collect()
+    assert {row.text for row in texts} == {body, *(f"[TERM]{body} {i} [EMAIL]" for i in range(3))}
+
+
 def test_licenses(spark, docs, no_docs):
     known = spark.createDataFrame(LICENSE_TEXTS, "license string, text string")
     mit = LICENSE_TEXTS[1][1]

@@ -20,8 +20,6 @@ PATTERNS = {
 }
 TERM = "term"
 KINDS = [*PATTERNS, TERM]
-#: Words count as standing beside an entity within this many characters of it.
-WINDOW = 60
 #: Letters that a term has at least, and the share of an entity's information
 #: that it must give away.
 TERM_LETTERS, DISCLOSURE = 3, 0.8
@@ -115,21 +113,16 @@ def revealing_terms(docs: DataFrame, words: DataFrame, disclosure: float = DISCL
     An entity is a value that was found as personal data.  Its information is
     how rare it is: log(N / n) for n of N documents.  A word reveals the
     pointwise mutual information of word and entity, estimated from the
-    documents that hold both.  Where that reaches the share ``disclosure`` of
-    the entity's information, the word is a revealing term.  Few documents
-    say little about how often word and entity go together, so the lower
-    confidence bound of that share is used; entities of any number of
-    documents are protected.  ``words`` is what ``word_documents`` gives.
+    documents that hold both, however far apart.  Where that reaches the share
+    ``disclosure`` of the entity's information, the word is a revealing term.
+    Few documents say little about how often word and entity go together, so
+    the lower confidence bound of that share is used; entities of any number
+    of documents are protected.  ``words`` is what ``word_documents`` gives.
     """
-    def near(span: Column) -> Column:
-        return F.concat_ws(" ", F.substring("text", F.greatest(span["start"] - WINDOW, F.lit(0)) + 1,
-                                            F.least(span["start"], F.lit(WINDOW))),
-                           F.substring("text", span["end"] + 1, F.lit(WINDOW)))
-
     held = materialize(
         docs.select("text", base_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
         .select(F.monotonically_increasing_id().alias("doc"), F.array_distinct("spans.text").alias("entities"),
-                _terms(F.array_join(F.transform("spans", near), " ")).alias("terms")))
+                _terms(F.col("text")).alias("terms")))
     total = F.lit(float(docs.count()))
     places = held.select("doc", F.explode("entities").alias("entity"))
     # A word in more documents than this cannot reveal the entity.
