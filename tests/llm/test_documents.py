@@ -3,11 +3,13 @@
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from textlens.llm import license_texts
 from textlens.llm.language_model import score_documents
 from textlens.llm.license_texts import LICENSE_TEXTS
 from textlens.llm.licenses import scan_licenses
@@ -162,3 +164,15 @@ def test_licenses(spark, docs, no_docs):
     assert rows == {(1, ("MIT",), True), (2, ("CC-BY-NC-4.0",), False), (3, (), False), (4, (), False), (None, (), False)}
     assert scan_licenses(docs, known).count() == docs.count()
     assert scan_licenses(no_docs, known).count() == 0
+
+
+def test_whole_texts_of_common_licenses(spark):
+    known = spark.createDataFrame(LICENSE_TEXTS, "license string, text string")
+    files = sorted(Path(license_texts.__file__).with_name("license_files").glob("*.txt"))
+    table = spark.createDataFrame(
+        [(path.stem, "Copyright (c) 2021 A. Person\n\n" + path.read_text().replace("http:", "https:")) for path in files]
+        + [("MPL-2.0_tag", "# SPDX-License-Identifier: MPL-2.0\nimport this")], "doc_id string, text string")
+    rows = scan_licenses(table, known).collect()
+    assert len(rows) == len(files) + 1 > 18
+    for row in rows:
+        assert row.licenses == [row.doc_id.split("_")[0]] and row.is_license == (not row.doc_id.endswith("_tag"))
