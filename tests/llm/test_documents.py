@@ -14,7 +14,7 @@ from textlens.llm.language_model import score_documents
 from textlens.llm.license_texts import LICENSE_TEXTS
 from textlens.llm.licenses import scan_licenses
 from textlens.llm.privacy import find_personal_data, redact
-from textlens.llm.quality import judge_documents
+from textlens.llm.quality import BANDS, judge_documents
 from textlens.llm.simhash import near_duplicates
 from textlens.llm.vocabularies import tokenizer_file
 
@@ -176,3 +176,17 @@ def test_whole_texts_of_common_licenses(spark):
     assert len(rows) == len(files) + 1 > 18
     for row in rows:
         assert row.licenses == [row.doc_id.split("_")[0]] and row.is_license == (not row.doc_id.endswith("_tag"))
+
+
+def test_long_clean_text_is_judged_like_its_parts(spark):
+    # Made-up words, drawn as often as words of ordinary prose are.
+    rng = np.random.default_rng(3)
+    words = np.array(["".join(rng.choice(list("etaoinshrdlu"), rng.integers(2, 8))) for _ in range(400)])
+    often = 1 / np.arange(1, 401)
+    chosen = rng.choice(words, 400_000, p=often / often.sum())
+    parts = [" ".join(part) for part in np.split(chosen, 400)]
+    texts = [*parts[:3], " ".join(parts), " ".join(words[:3]) + " " + "one phrase " * 90_000]
+    table = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    rows = judge_documents(table, tokenizer_file("piece_bpe_32k.model")).orderBy("doc_id").collect()
+    entropy = [row.token_entropy for row in rows]
+    assert min(entropy[:4]) >= BANDS["en"].least_entropy > entropy[4], entropy

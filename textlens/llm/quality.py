@@ -22,6 +22,10 @@ SYMBOLS = b"#*$%&|<>"
 CACHED_WORDS = 1_000_000
 #: Texts are measured together up to this size, so that new words are looked up at once.
 GROUP_BYTES = 4 << 20
+#: Token entropy is taken over stretches of at most this many tokens.  That of a
+#: whole text levels off while the most it could be grows with the length, so
+#: long texts would fail where their chapters pass.
+ENTROPY_TOKENS = 4096
 
 
 @dataclass(frozen=True)
@@ -88,10 +92,22 @@ class WordTokens(dict):
         start, count = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
         total = int(count.sum())
         tokens = self.tokens[np.repeat(start - np.cumsum(count) + count, count) + np.arange(total)]
-        seen = np.bincount(tokens)
-        share = seen[seen > 0] / total
-        entropy = -(share * np.log2(share)).sum() / np.log2(total) if total > 1 else 0.0
-        return chars / total, float(self.is_byte[tokens].mean()), float(entropy)
+        return chars / total, float(self.is_byte[tokens].mean()), relative_entropy(tokens)
+
+
+def relative_entropy(tokens: np.ndarray) -> float:
+    """Bits per token as a share of the most that so many tokens can have.
+
+    The mean over equal stretches that cover all tokens.
+    """
+    if len(tokens) < 2:
+        return 0.0
+    shares = []
+    for part in np.array_split(tokens, -(-len(tokens) // ENTROPY_TOKENS)):
+        seen = np.bincount(part)
+        share = seen[seen > 0] / len(part)
+        shares.append(-(share * np.log2(share)).sum() / np.log2(len(part)))
+    return float(np.mean(shares))
 
 
 @lru_cache(maxsize=1)
