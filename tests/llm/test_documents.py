@@ -1,6 +1,7 @@
 """Quality rules, fingerprints, model scores, personal data and licences against plain Python."""
 
 import math
+import random
 import re
 from collections import Counter
 from pathlib import Path
@@ -13,7 +14,7 @@ from textlens.llm import license_texts
 from textlens.llm.language_model import score_documents
 from textlens.llm.license_texts import LICENSE_TEXTS
 from textlens.llm.licenses import scan_licenses
-from textlens.llm.privacy import find_personal_data, redact
+from textlens.llm.privacy import base_spans, find_personal_data, redact
 from textlens.llm.quality import BANDS, judge_documents
 from textlens.llm.simhash import near_duplicates
 from textlens.llm.vocabularies import tokenizer_file
@@ -123,6 +124,44 @@ def test_personal_data(spark, docs, no_docs):
     assert find_personal_data(no_docs).count() == 0
 
 
+def test_spans_like_regular_expressions(spark):
+    """Kinds and places in random mixes of the characters that matter, and in a text with very many addresses."""
+    rng = random.Random(3)
+    patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+
+    def luhn(digits):
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def valid(kind, text):
+        digits = re.sub("[^0-9]", "", text)
+        return [True, all(int(p) <= 255 for p in text.split(".")) if kind == 1 else True,
+                12 <= len(digits) <= 19 and luhn(digits), 9 <= len(digits) <= 15][kind]
+
+    texts = ["".join(rng.choices(["é", "a", "@", ".", "-", " ", "+", "(", "1", "20", "255", "4111", "a@b.c", "1.2"], k=rng.randint(1, 60)))
+             for _ in range(400)] + [" ".join(f"u{i}@ex.org" for i in range(40_000))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    for row in table.select("text", base_spans(F.col("text")).alias("spans"), redact(F.col("text"), base_spans(F.col("text"))).alias("clean")).collect():
+        expected = sorted((m.start(), kind, m.end(), m[0]) for kind, p in enumerate(patterns) for m in re.finditer(p, row.text) if valid(kind, m[0]))
+        assert [(s.start, s.kind, s.end, s.text) for s in row.spans] == expected
+        clean, at = "", 0
+        for start, kind, end, _ in expected:
+            if start >= at:
+                clean += row.text[at:start] + ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]")[kind]
+            at = max(at, end)
+        assert row.clean == clean + row.text[at:]
+
+
+def test_words_that_occur_by_chance(spark):
+    """Rare words beside an address do not reveal it, nor do the words of a text with many copies."""
+    rng = random.Random(4)
+    made = iter({"".join(rng.choices("bcdfghklmnprst", k=9)) for _ in range(9_000)})
+    texts = [f"{' '.join(next(made) for _ in range(5))} the house" + f" u{i}@example.org" * (i % 4 == 0) for i in range(1_500)]
+    texts += [texts[0]] * 20 + [texts[4].split()[0]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert find_personal_data(table).where(F.exists("spans", lambda s: s["kind"] == 4)).count() == 0
+
+
 def test_words_that_reveal_an_entity(spark):
     # A made-up person whose name stands beside one address in different texts.
     beside = [f"{w} Kowalska writes from anna@example.org to {w * 2}" for w in "ab cd ef gh ij kl mn".split()]
