@@ -143,13 +143,14 @@ def test_full_rank_is_partition_independent(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-def test_report_plan_runs_python_only_for_archives(spark, made_dir):
+def test_report_plan_runs_no_python(spark, made_dir):
+    """Archives are unpacked and stored beforehand."""
     from textlens.operators import frequency as fq
 
     terms = fq.term_counts(D.corpus_documents(spark, made_dir), ["corpus"],
                            [fq.TOKENS, fq.WORD, fq.CLASS, fq.CHAR])
     plan = terms._jdf.queryExecution().executedPlan().toString()
-    assert "MapInPandas" in plan
+    assert "MapIn" not in plan
     # counts are combined in each task before the shuffle
     assert plan.index("partial_sum") > plan.index("Exchange hashpartitioning")
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

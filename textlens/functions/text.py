@@ -36,6 +36,8 @@ CHAR = r"[^ \r\n]"
 FOOTER_MARKER = "-----"
 # Em dash, deleted from fetched book texts.
 EM_DASH = "—"
+# Texts of more code points than this are tokenized line by line.
+PIECE_CHARS = 65_536
 # Number of title-header lines at the top of each corpus file.
 HEADER_LINES = 8
 
@@ -127,6 +129,40 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(WORD), 0)
 
 
+def pieces(text: Column | str) -> Column:
+    """The text whole, or cut after every ``\\n`` if it is longer than PIECE_CHARS.
+
+    No tokenizer joins anything over a line feed, so the pieces have the same
+    words and tokens as the text, and no array ever holds all those of a very
+    long document.
+    """
+    t = _col(text)
+    return F.when(F.length(t) > PIECE_CHARS, F.split(t, "\n", -1)).otherwise(F.array(t))
+
+
+def character_counts(text: Column | str) -> Column:
+    """Array of (ch, n): how often each lower-cased character occurs, in order of ``ch``.
+
+    Counts as :func:`characters` does, each character lower-cased on its own.
+    The distinct characters are gathered line by line; each is then counted by
+    how much shorter the text is without it, so no character gets a row.
+    """
+    t = _col(text)
+    distinct = F.aggregate(F.split(t, "\n", -1), F.array().cast("array<string>"),
+                           lambda seen, line: F.array_union(seen, characters(line)))
+    counted = F.array_sort(F.transform(distinct, lambda c: F.struct(
+        F.lower(c).alias("ch"), (F.length(t) - F.length(F.replace(t, c, F.lit("")))).cast("long").alias("n"))))
+
+    def merge(done: Column, one: Column) -> Column:
+        last = F.element_at(done, -1)
+        both = F.struct(one["ch"].alias("ch"), (last["n"] + one["n"]).alias("n"))
+        return (F.when(F.size(done) == 0, F.array(one))
+                .when(last["ch"] == one["ch"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both)))
+                .otherwise(F.concat(done, F.array(one))))
+
+    return F.aggregate(counted, F.array().cast("array<struct<ch:string,n:bigint>>"), merge)
+
+
 def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(_col(text), F.lit(WORD)), F.lit(0)).cast("long")
 

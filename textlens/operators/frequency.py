@@ -22,11 +22,16 @@ CLASS = "class"      # length classes of single-space tokens
 TOKENS = "tokens"    # total single-space tokens (term '')
 
 
+def _pieces(docs: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
+    """``keys + [piece]``: texts, very long ones line by line (see :func:`tx.pieces`)."""
+    return docs.select(*keys, F.explode(tx.pieces(text)).alias("piece"))
+
+
 def token_counts(docs: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
     """``keys + [token, n]``: single-space tokens, empty ones included."""
     keys = list(keys)
-    pieces = docs.select(*keys, F.explode(tx.tokens(F.col(text_col))).alias("token"))
-    return pieces.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n"))
+    tokens = _pieces(docs, keys, F.col(text_col)).select(*keys, F.explode(tx.tokens("piece")).alias("token"))
+    return tokens.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _terms_of(token: Column, kind: str) -> Column:
@@ -53,7 +58,7 @@ def term_counts(docs: DataFrame, keys: Sequence[str], kinds: Sequence[str],
 def word_counts(docs: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
     """``keys + [word, n]``: lower-cased word occurrences (punctuation stripped)."""
     keys = list(keys)
-    ex = docs.select(*keys, F.explode(tx.words(F.col(text_col))).alias("w"))
+    ex = _pieces(docs, keys, F.col(text_col)).select(*keys, F.explode(tx.words("piece")).alias("w"))
     return ex.groupBy(*keys, F.lower("w").alias("word")).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -62,7 +67,8 @@ def whitespace_word_counts(docs: DataFrame, keys: Sequence[str],
     """``keys + [word, n]``: the text is lower-cased, then split on whitespace;
     punctuation stays attached ('king,' and 'king' differ)."""
     keys = list(keys)
-    ex = docs.select(*keys, F.explode(tx.whitespace_words(F.lower(F.col(text_col)))).alias("word"))
+    ex = (_pieces(docs, keys, F.lower(F.col(text_col)))
+          .select(*keys, F.explode(tx.whitespace_words("piece")).alias("word")))
     return ex.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -3,17 +3,20 @@ per-corpus word-count table.
 
 Layout of the store (any Hadoop-compatible path):
 
-``versions/<run>/counts``     the whole table after a run (corpus, word, n)
-``versions/<run>/processed``  every file id counted so far
-``commits/<N>``               written last; names the run that made version N
-
-A run reads the newest committed version, counts only the files whose id is
-not in ``processed`` (an anti join), merges those counts into the table by
-adding them (an upsert on corpus and word) and writes version N+1 - counts
-and processed ids together - before committing it.  A run that fails before
-the commit leaves nothing visible; repeating it redoes the same version.  Of
-two runs that overlap, the second to commit fails and is to be repeated.  A
-repeated run after success finds no new files and changes nothing.
+``versions/<run>/counts``     counts of the files that a run added (corpus, word, n)
+``versions/<run>/processed``  the ids of these files
+``commits/<N>``               written last; lists the runs that make up version N
+
+The table is the sum of its runs.  A run reads the newest committed version,
+counts only the files whose id no run has processed (an anti join) and writes
+just their words, then commits the longer list.  So that the list stays short,
+MERGED_RUNS runs of one level are added up to one of the next level: a word is
+written again only each time the number of runs has grown that many times.
+
+A run that fails before the commit leaves nothing visible; repeating it redoes
+the same version.  Of two runs that overlap, the second to commit fails and is
+to be repeated.  A repeated run after success finds no new files and adds
+nothing.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ COUNTS = T.StructType([T.StructField("corpus", T.StringType()),
                        T.StructField("word", T.StringType()),
                        T.StructField("n", T.LongType())])
 PROCESSED = T.StructType([T.StructField("file_id", T.LongType())])
+#: Runs of one level that are added up to one of the next.
+MERGED_RUNS = 8
 
 
 def committed_versions(spark: SparkSession, store: str) -> list[int]:
@@ -48,26 +53,43 @@ def current_version(spark: SparkSession, store: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def _version_path(spark: SparkSession, store: str, version: int) -> str:
+def version_runs(spark: SparkSession, store: str, version: int | None) -> list[tuple[int, str]]:
+    """(level, name) of the runs that make up a version, oldest first."""
+    if version is None:
+        return []
     fs, p = hadoop_fs(spark, f"{store}/commits/{version}")
     commit = fs.open(p)
-    run = commit.readUTF()
+    listed = commit.readUTF()
     commit.close()
-    return f"{store}/versions/{run}"
+    runs = (run.rpartition(":") for run in listed.split())
+    return [(int(level or 0), name) for level, _, name in runs]
+
+
+def _read(spark: SparkSession, store: str, runs: list[tuple[int, str]], part: str, schema: T.StructType) -> DataFrame:
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{store}/versions/{name}/{part}" for _, name in runs])
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("corpus", "word").agg(F.sum("n").alias("n"))
 
 
 def stored_counts(spark: SparkSession, store: str) -> DataFrame:
     """The committed word-count table (empty before the first run)."""
-    v = current_version(spark, store)
-    if v is None:
-        return spark.createDataFrame([], COUNTS)
-    return spark.read.schema(COUNTS).parquet(f"{_version_path(spark, store, v)}/counts")
+    runs = version_runs(spark, store, current_version(spark, store))
+    counts = _read(spark, store, runs, "counts", COUNTS)
+    return _added_up(counts) if len(runs) > 1 else counts
 
 
-def _processed(spark: SparkSession, store: str, v: int | None) -> DataFrame:
-    if v is None:
-        return spark.createDataFrame([], PROCESSED)
-    return spark.read.schema(PROCESSED).parquet(f"{_version_path(spark, store, v)}/processed")
+def _merge_runs(spark: SparkSession, store: str, runs: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """Add up the newest runs for as long as MERGED_RUNS of them have one level."""
+    while len(runs) >= MERGED_RUNS and len({level for level, _ in runs[-MERGED_RUNS:]}) == 1:
+        old, merged = runs[-MERGED_RUNS:], (runs[-1][0] + 1, uuid.uuid4().hex)
+        _added_up(_read(spark, store, old, "counts", COUNTS)).write.parquet(f"{store}/versions/{merged[1]}/counts")
+        _read(spark, store, old, "processed", PROCESSED).write.parquet(f"{store}/versions/{merged[1]}/processed")
+        runs = [*runs[:-MERGED_RUNS], merged]
+    return runs
 
 
 def update_word_counts(spark: SparkSession, store: str, corpora: DataFrame,
@@ -75,22 +97,22 @@ def update_word_counts(spark: SparkSession, store: str, corpora: DataFrame,
     """Fold the not-yet-processed rows of ``book_files`` into the store and
     return the committed version number."""
     v = current_version(spark, store)
-    done = _processed(spark, store, v)
+    runs = version_runs(spark, store, v)
+    done = _read(spark, store, runs, "processed", PROCESSED)
     # The ids of this run are fixed first, so files that land while the run
     # is going are neither counted nor recorded until the next run.
     new_ids = materialize(book_files.select("file_id").join(done, "file_id", "left_anti"))
-    new_files = book_files.join(new_ids, "file_id", "left_semi")
-    new_counts = word_counts(folder_documents_from(corpora, new_files), ["corpus"])
-    merged = (stored_counts(spark, store).unionByName(new_counts)
-              .groupBy("corpus", "word").agg(F.sum("n").alias("n")))
+    if not new_ids.isEmpty():
+        run = uuid.uuid4().hex
+        new_files = book_files.join(new_ids, "file_id", "left_semi")
+        new_counts = word_counts(folder_documents_from(corpora, new_files), ["corpus"])
+        new_counts.write.parquet(f"{store}/versions/{run}/counts")
+        new_ids.write.parquet(f"{store}/versions/{run}/processed")
+        runs = _merge_runs(spark, store, [*runs, (0, run)])
     nxt = 0 if v is None else v + 1
-    run = uuid.uuid4().hex
-    target = f"{store}/versions/{run}"
-    merged.write.parquet(f"{target}/counts")
-    done.unionByName(new_ids).write.parquet(f"{target}/processed")
     fs, p = hadoop_fs(spark, f"{store}/commits/{nxt}")
     commit = fs.create(p, False)  # fails if another run has committed this version
-    commit.writeUTF(run)
+    commit.writeUTF(" ".join(f"{level}:{name}" for level, name in runs))
     commit.close()
     return nxt
 

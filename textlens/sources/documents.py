@@ -13,29 +13,18 @@ subsequence replaced by one U+FFFD.
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from textlens.functions.text import decode_utf8
-from textlens.session import ship_package
+from textlens.sources.archives import archive_entries
 from textlens.sources.tables import read_table, spread
 
 DOCUMENT_KEY = ["origin", "source_id", "path"]
 
 
-def is_top_level_text_name(name: str) -> bool:
-    """Name rule of a document entry (see module docstring)."""
-    return name.endswith(".txt") and "/" not in name and not name.startswith(".")
-
-
 def top_level_text_name(name: Column) -> Column:
-    """Column form of :func:`is_top_level_text_name`."""
+    """Whether a name is that of a document (see module docstring)."""
     return name.endswith(".txt") & ~name.contains("/") & ~name.startswith(".")
 
 
@@ -76,79 +65,6 @@ def folder_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 # archives
 # --------------------------------------------------------------------------
 
-ARCHIVE_ENTRY_SCHEMA = T.StructType([
-    T.StructField("archive_id", T.LongType()),
-    T.StructField("corpus", T.StringType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("readable", T.BooleanType()),
-    T.StructField("member", T.StringType()),
-    T.StructField("content", T.BinaryType()),
-])
-
-
-#: Upper bound of member bytes in one output batch of the unpacking step.
-UNZIP_CHUNK_BYTES = 64 * 1024 * 1024
-
-
-def _check_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> None:
-    """Read a member to its end, which raises if its data or checksum is bad."""
-    with archive.open(info) as member:
-        while member.read(1 << 20):
-            pass
-
-
-def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One output row per top-level ``.txt`` member of each archive, read from
-    memory (nothing is extracted to disk).  An archive that cannot be opened,
-    or has a damaged text member,
-    gives one row with ``readable`` false and no member; a readable archive
-    without text members gives one row with ``readable`` true and no member,
-    so that every archive is accounted for.
-
-    Members are read one at a time and emitted in chunks of at most
-    :data:`UNZIP_CHUNK_BYTES`, so a large archive never has all of its
-    uncompressed text in memory at once."""
-    columns = [f.name for f in ARCHIVE_ENTRY_SCHEMA.fields]
-    for batch in batches:
-        for archive_id, corpus, url, content in zip(
-                batch["archive_id"], batch["corpus"], batch["url"], batch["content"]):
-            base = {"archive_id": archive_id, "corpus": corpus, "url": url}
-            try:
-                zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
-                infos = [i for i in zf.infolist()
-                         if not i.is_dir() and is_top_level_text_name(i.filename)]
-                for info in infos:
-                    _check_member(zf, info)
-            except Exception:
-                yield pd.DataFrame([{**base, "readable": False, "member": None,
-                                     "content": None}], columns=columns)
-                continue
-            if not infos:
-                yield pd.DataFrame([{**base, "readable": True, "member": None,
-                                     "content": None}], columns=columns)
-                continue
-            out, size = [], 0
-            for info in infos:
-                data = zf.read(info)
-                out.append({**base, "readable": True, "member": info.filename, "content": data})
-                size += len(data)
-                if size >= UNZIP_CHUNK_BYTES:
-                    yield pd.DataFrame(out, columns=columns)
-                    out, size = [], 0
-            if out:
-                yield pd.DataFrame(out, columns=columns)
-
-
-def archive_entries(archives: DataFrame) -> DataFrame:
-    """Unpack archives into member rows (see :func:`_unzip_batches`).
-
-    One archive is one task-local unit of work (a ZIP cannot be split).
-    """
-    ship_package(archives.sparkSession)
-    src = archives.select("archive_id", "corpus", "url", "content")
-    return src.mapInPandas(_unzip_batches, ARCHIVE_ENTRY_SCHEMA)
-
-
 def archive_members_from(archives: DataFrame) -> DataFrame:
     entries = archive_entries(archives).where(F.col("member").isNotNull())
     return entries.select("archive_id", "corpus", "member",
@@ -187,16 +103,12 @@ def raw_documents(spark: SparkSession, data_dir: str, corpus: str | None = None)
     folder = (folder_files(corpora, spread(read("book_files")))
               .select("corpus", F.lit("folder").alias("origin"),
                       F.col("file_id").alias("source_id"), "path", "content"))
-    # Members of one archive leave the unpacking task together; they are dealt
-    # anew by their measured size, so one huge archive does not serialize the
-    # tokenization that follows.
     archives = read("archives").join(corpora.select("corpus"), "corpus", "left_semi")
     archived = (archive_entries(spread(archives))
                 .where(F.col("member").isNotNull())
                 .select("corpus", F.lit("archive").alias("origin"),
                         F.col("archive_id").alias("source_id"),
-                        F.col("member").alias("path"), "content")
-                .hint("rebalance"))
+                        F.col("member").alias("path"), "content"))
     langs = corpora.select("corpus", "lang")
     docs = folder.unionByName(archived).join(langs, "corpus", "inner")
     return docs.select("corpus", "lang", "origin", "source_id", "path", "content")
