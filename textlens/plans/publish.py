@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from textlens.plans import authors, corpus, crawl, feed, languages
 from textlens.session import new_work_path
 from textlens.sources import documents, feed as feed_source
+from textlens.sources.archives import archive_entries
+from textlens.sources.tables import read_table
 
 
 def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (),
@@ -51,11 +53,11 @@ def archive_members_table(spark: SparkSession, data_dir: str, out: str | None =
                           unreadable_out: str | None = None) -> DataFrame:
     """:func:`~textlens.sources.documents.archive_members`, written
     partitioned by corpus; the archives that cannot be opened are written
-    beside it (``unreadable_out``) so they can be fetched again."""
-    publish(documents.unreadable_archives(spark, data_dir), "unreadable_archives", (),
-            unreadable_out)
-    return publish(documents.archive_members(spark, data_dir), "archive_members",
-                   ["corpus"], out)
+    beside it (``unreadable_out``) so they can be fetched again.  The archives
+    are unpacked once for both."""
+    entries = archive_entries(read_table(spark, data_dir, "archives"))
+    publish(documents.unreadable_of(entries), "unreadable_archives", (), unreadable_out)
+    return publish(documents.documents_of(entries), "archive_members", ["corpus"], out)
 
 
 def corpus_documents_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

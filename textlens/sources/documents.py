@@ -65,23 +65,31 @@ def folder_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 # archives
 # --------------------------------------------------------------------------
 
+def documents_of(entries: DataFrame) -> DataFrame:
+    """The members among archive entries as decoded documents."""
+    return entries.where(F.col("member").isNotNull()).select(
+        "archive_id", "corpus", "member", decode_utf8("content").alias("text"))
+
+
+def unreadable_of(entries: DataFrame) -> DataFrame:
+    """The archives among archive entries that have to be fetched again."""
+    return entries.where(~F.col("readable")).select("archive_id", "corpus", "url")
+
+
 def archive_members_from(archives: DataFrame) -> DataFrame:
-    entries = archive_entries(archives).where(F.col("member").isNotNull())
-    return entries.select("archive_id", "corpus", "member",
-                          decode_utf8("content").alias("text"))
+    return documents_of(archive_entries(archives))
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each top-level ``.txt`` member of each readable archive as one decoded
     document.  Columns: archive_id, corpus, member, text."""
-    return archive_members_from(spread(read_table(spark, data_dir, "archives")))
+    return archive_members_from(read_table(spark, data_dir, "archives"))
 
 
 def unreadable_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives whose content cannot be opened as ZIP, to be fetched again.
     Columns: archive_id, corpus, url."""
-    entries = archive_entries(spread(read_table(spark, data_dir, "archives")))
-    return entries.where(~F.col("readable")).select("archive_id", "corpus", "url")
+    return unreadable_of(archive_entries(read_table(spark, data_dir, "archives")))
 
 
 # --------------------------------------------------------------------------
@@ -104,7 +112,7 @@ def raw_documents(spark: SparkSession, data_dir: str, corpus: str | None = None)
               .select("corpus", F.lit("folder").alias("origin"),
                       F.col("file_id").alias("source_id"), "path", "content"))
     archives = read("archives").join(corpora.select("corpus"), "corpus", "left_semi")
-    archived = (archive_entries(spread(archives))
+    archived = (archive_entries(archives)
                 .where(F.col("member").isNotNull())
                 .select("corpus", F.lit("archive").alias("origin"),
                         F.col("archive_id").alias("source_id"),

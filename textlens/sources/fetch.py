@@ -111,7 +111,7 @@ def fetch_catalog_archives(corpora: DataFrame,
                            fetcher: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Download the ZIP archive each catalog corpus names (``archive_url``)
     into rows shaped like the ``archives`` table, ready for
-    :func:`textlens.sources.documents.archive_entries`.  Failed downloads
+    :func:`textlens.sources.archives.archive_entries`.  Failed downloads
     (no answer, or a status other than 200) give no row; ``archive_id`` is a
     64-bit hash of corpus and URL.  ``fetcher`` turns URLs into responses, by
     default over HTTP with more time for each.

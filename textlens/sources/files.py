@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.sources.documents import archive_entries, documents_from_raw
+from textlens.sources.archives import archive_entries
+from textlens.sources.documents import documents_from_raw
 
 
 def _catalog_rows(corpora: DataFrame) -> list:
