@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+
+import pytest
 from pyspark.sql import functions as F
 
 from textlens.operators import topics
@@ -45,6 +48,40 @@ def test_fetches_keep_to_their_limits(spark):
         assert len({r.task for r in rows if r.url.startswith(f"http://host{host}/")}) <= 4 // 2
 
 
+def test_a_repeated_run_asks_only_for_what_is_missing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(fetch, "RESPONSES_A_ROUND", 4)
+    urls = spark.createDataFrame([(f"http://host/{i}.htm",) for i in [*range(10), 0]] + [(None,)], "url string")
+    asked = []
+
+    def fetcher(fails_at):
+        def run(table):
+            asked.append(sorted(r.url for r in table.collect()))
+            if len(asked) == fails_at:
+                raise ConnectionError("made up: the run is lost")
+            return fetch.fetch(table, _fake_transport())
+        return run
+
+    with pytest.raises(ConnectionError):
+        fetch.fetch_missing(urls, scratch, fetcher=fetcher(3))
+    assert len({u for part in asked for u in part}) == sum(map(len, asked)) == 10
+    saved = {u for part in asked[:2] for u in part}
+    answered = {f"http://host/{i}.htm" for i in (0, 2, 4)}      # all others time out
+    asked.clear()
+    log = fetch.fetch_missing(urls, scratch, fetcher=fetcher(None))
+    assert {u for part in asked for u in part} == {r.url for r in urls.collect() if r.url} - (saved & answered)
+    assert {r.url for r in log.where("status is not null").collect()} == answered
+    assert log.where("status is not null").count() == 3
+
+
+def test_long_bodies_are_not_kept():
+    body = b"x" * 200_000
+    assert fetch.read_body(io.BytesIO(body), 200_000) == body
+    with pytest.raises(fetch.BodyTooLong):
+        fetch.read_body(io.BytesIO(body), 199_999)
+    # "data:" addresses are answered without any connection
+    assert fetch.http_get("data:text/plain,12345", 1.0, most=4) == (None, None, f"{fetch.TOO_LONG}: more than 4 bytes")
+
+
 def test_topics_part_documents_by_theme(spark):
     # Made-up texts of two themes that share a few words.
     themes = ["harbour sailor anchor voyage captain", "meadow orchard harvest plough farmer"]

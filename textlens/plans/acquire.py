@@ -9,6 +9,7 @@ Spark may run a task more than once and a fetch is a side effect.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from textlens.plans.crawl import catalog_links_from, link_slugs_from
 from textlens.plans.feed import rates_from
 from textlens.sources.archives import archive_entries
 from textlens.sources.feed import records_from
-from textlens.sources.fetch import fetch, fetch_catalog_archives, save_responses
+from textlens.sources.fetch import fetch, fetch_catalog_archives, fetch_missing, save_responses
 from textlens.sources.tables import read_table, table_path
 from textlens.sources.web import expand_ranges, latest_by_url
 
@@ -33,27 +34,33 @@ def _distinct_urls(*columns: DataFrame) -> DataFrame:
 
 
 def crawl_library(requests: DataFrame, ranges: DataFrame, folder: str,
-                  fetch_pages: Fetcher = fetch, fetch_texts: Fetcher = fetch) -> tuple[DataFrame, DataFrame]:
+                  fetch_pages: Fetcher = fetch, fetch_texts: Fetcher = fetch,
+                  since: datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Fetch catalog pages, numbered pages and then the book texts that the
     catalog pages just fetched link to; every distinct URL once.
 
     Adds to the tables ``web_pages`` and ``http_responses`` in ``folder``,
     which the crawl jobs read, and returns both.  A page that gives no answer
     is not saved; a book text that gives none is saved with its error.
+
+    To go on with a crawl that failed, give the time at which it began as
+    ``since``: what has been answered since then is not asked for again.
     """
-    spark = requests.sparkSession
-    answers = fetch_pages(_distinct_urls(requests.select("catalog_url"), expand_ranges(ranges).select("url")))
-    pages = answers.where(F.col("status").isNotNull()).select(
-        "url", "fetched_at", "status", decode_utf8("content").alias("html"))
-    save_responses(pages, table_path(folder, "web_pages"))
-    pages = read_table(spark, folder, "web_pages")
+    since = since or datetime.now(timezone.utc)
+
+    def as_pages(answers: DataFrame) -> DataFrame:
+        return answers.where(F.col("status").isNotNull()).select(
+            "url", "fetched_at", "status", decode_utf8("content").alias("html"))
+
+    def as_texts(answers: DataFrame) -> DataFrame:
+        return answers.withColumn("content", F.when(F.col("status").isNotNull(), F.col("content")))
+
+    pages = fetch_missing(_distinct_urls(requests.select("catalog_url"), expand_ranges(ranges).select("url")),
+                          folder, "web_pages", fetch_pages, since, as_pages)
 
     links = link_slugs_from(catalog_links_from(requests, latest_by_url(pages)))
-    texts = fetch_texts(_distinct_urls(links.select("text_url")))
-    answered = F.col("status").isNotNull()
-    save_responses(texts.withColumn("content", F.when(answered, F.col("content"))),
-                   table_path(folder, "http_responses"))
-    return pages, read_table(spark, folder, "http_responses")
+    texts = fetch_missing(_distinct_urls(links.select("text_url")), folder, "http_responses", fetch_texts, since, as_texts)
+    return pages, texts
 
 
 def update_feed(snapshots: DataFrame, folder: str, fetcher: Fetcher = fetch) -> DataFrame:

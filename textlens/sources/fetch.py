@@ -23,8 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.session import new_work_path, ship_package
-from textlens.sources.tables import SCHEMAS, read_table
+from textlens.session import materialize, new_work_path, path_exists, ship_package
+from textlens.sources.tables import SCHEMAS, read_table, table_path
 from textlens.sources.web import url_manifest
 
 Transport = Callable[[str, float], tuple]
@@ -32,15 +32,38 @@ Transport = Callable[[str, float], tuple]
 USER_AGENT = "textlens/0.1"
 
 
-def http_get(url: str, timeout: float) -> tuple[int | None, bytes | None, str | None]:
+#: A longer body is not kept: its response is an error that begins with TOO_LONG.
+MAX_BODY_BYTES = 256 * 1024 * 1024
+TOO_LONG = "BodyTooLong"
+#: Responses that are saved together; a run that fails loses at most these.
+RESPONSES_A_ROUND = 100_000
+
+
+class BodyTooLong(Exception):
+    """A response is longer than allowed."""
+
+
+def read_body(response, most: int) -> bytes:
+    """The body of a response, read in pieces until it ends or exceeds ``most`` bytes."""
+    parts, size = [], 0
+    while part := response.read(1 << 16):
+        size += len(part)
+        if size > most:
+            raise BodyTooLong(f"more than {most} bytes")
+        parts.append(part)
+    return b"".join(parts)
+
+
+def http_get(url: str, timeout: float, most: int = MAX_BODY_BYTES) -> tuple[int | None, bytes | None, str | None]:
     """GET ``url``: (status, body, None) for any HTTP answer, or
-    (None, None, error) when no answer came."""
+    (None, None, error) when no answer came or its body exceeds ``most`` bytes."""
     req = urllib.request.Request(url, headers={"User-Agent": USER_AGENT})
     try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            return resp.status, resp.read(), None
-    except urllib.error.HTTPError as e:
-        return e.code, e.read(), None
+        try:
+            with urllib.request.urlopen(req, timeout=timeout) as resp:
+                return resp.status, read_body(resp, most), None
+        except urllib.error.HTTPError as e:
+            return e.code, read_body(e, most), None
     except Exception as e:
         return None, None, f"{type(e).__name__}: {e}"
 
@@ -87,6 +110,40 @@ def save_responses(responses: DataFrame, path: str, mode: str = "append") -> Non
     responses.write.mode(mode).parquet(path)
 
 
+def unanswered(urls: DataFrame, saved: DataFrame, since: datetime | None = None) -> DataFrame:
+    """The distinct ``urls`` without a final answer among ``saved`` responses.
+
+    Any status below 500 is final, and so is a body that was too long; other
+    errors are worth another try.  With ``since``, older responses do not count.
+    """
+    final = F.col("status") < 500
+    if "error" in saved.columns:
+        final = final | F.col("error").startswith(TOO_LONG)
+    if since is not None:
+        final = final & (F.col("fetched_at") >= F.lit(since))
+    return (urls.select("url").where(F.col("url").isNotNull()).distinct()
+            .join(saved.where(final).select("url"), "url", "left_anti"))
+
+
+def fetch_missing(urls: DataFrame, folder: str, table: str = "http_responses",
+                  fetcher: Callable[[DataFrame], DataFrame] = fetch, since: datetime | None = None,
+                  shape: Callable[[DataFrame], DataFrame] = lambda responses: responses) -> DataFrame:
+    """Fetch the ``urls`` that ``table`` in ``folder`` has no answer for, and return the whole table.
+
+    Responses are saved in rounds, so a repeated run after a failure goes on
+    where the last one stopped.  ``shape`` turns them into rows of the table;
+    ``since`` limits the answers that count as saved (see :func:`unanswered`).
+    """
+    spark, path = urls.sparkSession, table_path(folder, table)
+    saved = read_table(spark, folder, table) if path_exists(spark, path) else spark.createDataFrame([], SCHEMAS[table])
+    missing = materialize(unanswered(urls, saved, since))
+    rounds = missing.count() // RESPONSES_A_ROUND + 1
+    for i in range(rounds):
+        of_round = F.pmod(F.xxhash64(F.lit("round"), "url"), F.lit(rounds)) == i
+        save_responses(shape(fetcher(missing.where(of_round))), path)
+    return read_table(spark, folder, table)
+
+
 def crawl_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every URL of the crawl: catalog pages, the book texts their saved
     pages link to, and the numbered supplementary pages."""
@@ -102,9 +159,7 @@ def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the crawl's page URLs once, save the responses to the work
     folder and return the saved table.
     Columns: url, fetched_at, status, content, error."""
-    path = new_work_path(spark, "fetch_urls")
-    save_responses(fetch(crawl_urls(spark, data_dir)), path, mode="overwrite")
-    return spark.read.schema(SCHEMAS["http_responses"]).parquet(path)
+    return fetch_missing(crawl_urls(spark, data_dir), new_work_path(spark, "fetch_urls"))
 
 
 def fetch_catalog_archives(corpora: DataFrame,
