@@ -86,6 +86,16 @@ def test_embeddings(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_embeddings_without_identifiers(spark):
+    one, two, three = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    near = [1.0, 0.1, 0.0]
+    rows = [(None, one), (None, one), (7, near), (None, two), (None, [0.0, 1.0, 0.1]), (9, three), (None, None)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(None, 2, 7, False), (None, 2, 7, False), (7, 2, 7, True), (None, 1, None, False), (None, 1, None, False),
+         (9, 0, 9, True), (None, 0, None, False)], key=str)
+
+
 def test_cover_trees_lose_no_pair_and_skip_distant_ones():
     rng = np.random.default_rng(4)
     centers = rng.normal(size=(10, 6))

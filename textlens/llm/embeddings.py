@@ -18,6 +18,8 @@ from textlens.session import materialize, ship_package
 #: since its parts would overlap too much for any bound to tell them apart.
 SAMPLE, BLOCK, FANOUT = 2_048, 8_192, 16
 LEAF = 64
+#: Vectors without an identifier are numbered from here on; identifiers are smaller.
+UNNAMED = 1 << 62
 
 
 @dataclass
@@ -207,16 +209,20 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95) -> Da
     reachable by links) and ``kept`` (the vector names its group).  Vectors
     that are null, zero or hold null or non-finite components have no links;
     nor do vectors of different length with one another.  Equal vectors are
-    compared once and counted as often as they occur.  An empty table gives an
-    empty one.
+    compared once and counted as often as they occur.  Vectors with a null
+    ``vec_id`` are linked like others but name no group: where no member has an
+    identifier, ``component_id`` is null and ``kept`` false.  An empty table gives an empty one.
     """
     ship_package(embeddings.sparkSession)
     embedding = F.col("embedding").cast("array<float>")
     sound = F.coalesce(F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                        & F.exists(embedding, lambda x: x != 0), F.lit(False))
     rows = embeddings.select("vec_id", F.when(sound, embedding).alias("embedding"))
+    # Vectors without an identifier get one above all others, so that none of them names a group that has one.
+    unnamed = F.lit(UNNAMED) + F.monotonically_increasing_id()
     distinct = materialize(rows.where("embedding is not null").groupBy("embedding")
-                           .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
+                           .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+                           .withColumn("vec_id", F.coalesce("vec_id", unnamed)))
     found = None
     # One pass for each length; a table of embeddings has one, or very few.
     for (length,) in distinct.select(F.size("embedding")).distinct().collect():
@@ -230,7 +236,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95) -> Da
     named = (distinct.join(counts, distinct.vec_id == counts.node, "left").drop("node")
              .join(roots, F.col("vec_id") == roots.node, "left")
              .select("embedding", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                     F.coalesce("root", "vec_id").alias("component_id")))
+                     F.coalesce("root", "vec_id").alias("component_id"))
+             .withColumn("component_id", F.when(F.col("component_id") < UNNAMED, F.col("component_id"))))
     joined = rows.join(named, "embedding", "left")
     group = F.coalesce("component_id", "vec_id")
     return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
