@@ -21,7 +21,8 @@ from textlens.session import new_work_path
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = judge_documents(docs, tokenizer_file("piece_bpe_32k.model"), carry=docs.columns)
+    judged = judge_documents(docs, tokenizer_file("piece_bpe_32k.model"),
+                             tokenizer_file("byte_bpe_multi_50k.tiktoken"), carry=docs.columns)
     return judged.where("kept").select(docs.columns)
 
 

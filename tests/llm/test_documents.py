@@ -1,5 +1,6 @@
 """Quality rules, fingerprints, model scores, personal data and licences against plain Python."""
 
+import base64
 import math
 import random
 import re
@@ -7,7 +8,9 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from xxhash import xxh64_intdigest
 
 from textlens.llm import license_texts
@@ -15,9 +18,9 @@ from textlens.llm.language_model import score_documents
 from textlens.llm.license_texts import LICENSE_TEXTS
 from textlens.llm.licenses import scan_licenses
 from textlens.llm.privacy import base_spans, find_personal_data, redact
-from textlens.llm.quality import BANDS, judge_documents
+from textlens.llm.quality import BANDS, ENTROPY_TOKENS, judge_documents
 from textlens.llm.simhash import near_duplicates
-from textlens.llm.vocabularies import tokenizer_file
+from textlens.llm.vocabularies import byte_encoding, tokenizer_file
 
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -40,9 +43,24 @@ def components(nodes, linked):
     return label
 
 
+def plain_tokenizer_measures(words, pieces, ranks):
+    """Characters per token, byte share and entropy, token by token."""
+    found = [i for word in words for i in pieces.encode(word)]
+    tokens = [i for word in words for i in ranks.encode_ordinary(" " + word)]
+    count = max(1, len(tokens) // ENTROPY_TOKENS)
+    parts = [[] for _ in range(count)]
+    for i, token in enumerate(tokens):
+        parts[i * count // len(tokens)].append(token)
+    shares = [sum(-n / len(part) * math.log2(n / len(part)) for n in Counter(part).values()) / math.log2(len(part))
+              for part in parts if len(part) > 1]
+    return (sum(map(len, words)) / len(found), sum(map(pieces.is_byte, found)) / len(found),
+            sum(shares) / len(shares) if shares else 0)
+
+
 def test_quality_measures(docs, no_docs, texts):
-    model = tokenizer_file("piece_bpe_32k.model")
-    rows = judge_documents(docs, model).collect()
+    vocabularies = tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    pieces, ranks = SentencePieceProcessor(model_proto=vocabularies[0]), byte_encoding(vocabularies[1])
+    rows = judge_documents(docs, *vocabularies).collect()
     assert len(rows) == len(texts) + 1
     for row in rows:
         text = texts[row.doc_id] or ""
@@ -55,10 +73,45 @@ def test_quality_measures(docs, no_docs, texts):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
             len(lines) - len(set(lines)), len(repeated))
         assert row.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
+        measures = row.chars_per_token, row.byte_share, row.token_entropy
+        assert measures == (pytest.approx(plain_tokenizer_measures(words, pieces, ranks)) if words else (None,) * 3)
         assert not (row.kept and row.base_failed)
-    kept = {row.doc_id for row in rows if row.kept}
-    assert kept and 71 not in kept
-    assert judge_documents(no_docs, model).count() == 0
+    assert judge_documents(no_docs, *vocabularies).count() == 0
+
+
+PROSE = {
+    "en": """The ferry left an hour late because fog still covered the harbour, and nobody on deck seemed to mind.
+        An old carpenter was telling two students how bridges used to be built from oak, while their teacher wrote
+        letters she would never send. When the sun finally broke through, we could see white houses along the far
+        shore, a church without its tower, and several fishing boats waiting for the tide to turn.""",
+    "de": """Die Fähre fuhr eine Stunde zu spät ab, weil noch dichter Nebel über dem Hafen lag, doch an Deck störte
+        das niemanden. Ein alter Tischler erzählte zwei Schülern, wie man früher Brücken aus Eichenholz baute,
+        während ihre Lehrerin Briefe schrieb, die sie nie abschicken würde. Als endlich die Sonne durchkam, sahen
+        wir weiße Häuser am anderen Ufer und mehrere Boote, die auf das Wasser warteten.""",
+    "es": """El barco salió con una hora de retraso porque la niebla todavía cubría el puerto, pero a nadie parecía
+        importarle. Un viejo carpintero contaba a dos estudiantes cómo se construían antes los puentes de roble,
+        mientras su maestra escribía cartas que nunca iba a enviar. Cuando por fin salió el sol, vimos casas
+        blancas en la otra orilla y varias barcas que esperaban el cambio de marea.""",
+    "fr": """Le bateau partit avec une heure de retard, car le brouillard couvrait encore le port, mais personne ne
+        s'en plaignait. Un vieux menuisier racontait à deux élèves comment on bâtissait autrefois des ponts en
+        chêne, pendant que leur institutrice écrivait des lettres qu'elle n'enverrait jamais. Quand le soleil
+        perça enfin, nous vîmes des maisons blanches sur l'autre rive et quelques barques qui attendaient."""}
+
+
+def test_tokenizers_tell_prose_from_marks_and_encoded_data(spark):
+    # Spoiled texts are made from the prose above for this test.
+    rng = np.random.default_rng(1)
+    encoded = " ".join(base64.b64encode(rng.bytes(30)).decode() for _ in range(80))
+    spoiled = [lambda text: " | ".join(text.split()),
+               lambda text: " ".join(word + "#$%&"[i % 4] * 3 for i, word in enumerate(text.split())),
+               lambda text: encoded]
+    rows = [(text, name, True) for name, text in PROSE.items()] + [(PROSE["en"], None, True)]
+    rows += [(spoil(text), name, False) for name, text in PROSE.items() for spoil in spoiled]
+    table = spark.createDataFrame(rows, "text string, lang string, good boolean")
+    judged = judge_documents(table, tokenizer_file("piece_bpe_32k.model"),
+                             tokenizer_file("byte_bpe_multi_50k.tiktoken"), carry=["lang", "good", "text"]).collect()
+    assert len(judged) == len(rows) and not any(row.base_failed for row in judged)
+    assert [row for row in judged if row.kept != row.good] == []
 
 
 def plain_fingerprint(text):
@@ -226,6 +279,7 @@ def test_long_clean_text_is_judged_like_its_parts(spark):
     parts = [" ".join(part) for part in np.split(chosen, 400)]
     texts = [*parts[:3], " ".join(parts), " ".join(words[:3]) + " " + "one phrase " * 90_000]
     table = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
-    rows = judge_documents(table, tokenizer_file("piece_bpe_32k.model")).orderBy("doc_id").collect()
+    rows = judge_documents(table, tokenizer_file("piece_bpe_32k.model"),
+                           tokenizer_file("byte_bpe_multi_50k.tiktoken")).orderBy("doc_id").collect()
     entropy = [row.token_entropy for row in rows]
     assert min(entropy[:4]) >= BANDS["en"].least_entropy > entropy[4], entropy

@@ -1,4 +1,4 @@
-"""Quality rules for documents: repetition, symbols and how tokenizers cope with the text."""
+"""Quality rules for documents: repetition, and how public tokenizers cope with the text."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textlens.llm.common import map_texts
-from textlens.llm.vocabularies import tokenizer_file
+from textlens.llm.vocabularies import byte_encoding, tokenizer_file
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -22,10 +22,10 @@ SYMBOLS = b"#*$%&|<>"
 CACHED_WORDS = 1_000_000
 #: Texts are measured together up to this size, so that new words are looked up at once.
 GROUP_BYTES = 4 << 20
-#: Token entropy is taken over stretches of at most this many tokens.  That of a
-#: whole text levels off while the most it could be grows with the length, so
-#: long texts would fail where their chapters pass.
-ENTROPY_TOKENS = 4096
+#: Token entropy is taken over stretches of about this many tokens, fewer than
+#: the shortest acceptable text has.  So texts of all lengths are measured
+#: alike; over whole texts it levels off while the most it could be grows.
+ENTROPY_TOKENS = 64
 
 
 @dataclass(frozen=True)
@@ -38,36 +38,42 @@ class Band:
     least_entropy: float  # bits per token, as a share of the most that so many tokens can have
 
 
-#: Bands by language code, then by script for other languages.  They are wide:
-#: they reject text that is hardly language at all (strings of symbols,
-#: encoded data, one phrase over and over), not unusual vocabulary.
+#: Bands by language code, then by script for other languages.  Characters per
+#: token and byte fallback reject what is hardly language (encoded data, broken
+#: characters).  Prose hardly repeats a token within a few lines, so low entropy
+#: shows markup, marks strewn between words, tables and phrases said over and
+#: over.
 BANDS = {
-    "en": Band(1.6, 7.0, 0.10, 0.45),
-    "de": Band(1.6, 7.0, 0.10, 0.45),
-    "es": Band(1.6, 7.0, 0.10, 0.45),
-    "fr": Band(1.6, 7.0, 0.10, 0.45),
-    "Latin": Band(1.4, 7.0, 0.15, 0.45),
-    "Other": Band(0.3, 7.0, 0.90, 0.40),
+    "en": Band(1.6, 7.0, 0.10, 0.81),
+    "de": Band(1.6, 7.0, 0.10, 0.82),
+    "es": Band(1.6, 7.0, 0.10, 0.82),
+    "fr": Band(1.6, 7.0, 0.10, 0.82),
+    "Latin": Band(1.4, 7.0, 0.15, 0.80),
+    "Other": Band(0.3, 7.0, 0.90, 0.50),
 }
 
 
 class WordTokens(dict):
-    """Numbers words and holds their tokens under a vocabulary with byte fallback.
+    """Numbers words and holds what two vocabularies make of them.
 
-    The vocabulary never joins text across white space, so a text's tokens are
-    those of its words, and each word is looked up in the vocabulary once.
+    The one with byte fallback gives the number of tokens and of bytes among
+    them, the one of byte ranks, which splits runs of marks further, the
+    tokens for the entropy.  Neither joins text across a space, so a text's
+    tokens are those of its words, and each word is looked up once.
     """
 
-    def __init__(self, piece_model: bytes):
+    def __init__(self, piece_model: bytes, rank_file: bytes):
         import sentencepiece
 
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.is_byte = np.array([self.pieces.is_byte(i) for i in range(self.pieces.vocab_size())])
+        self.ranks = byte_encoding(rank_file)
         self.forget()
 
     def forget(self) -> None:
         self.clear()
         self.new: list[bytes] = []
+        self.counts = np.zeros((0, 2), np.int64)
         self.tokens = np.zeros(0, np.int32)
         self.starts = np.zeros(1, np.int64)
 
@@ -81,18 +87,22 @@ class WordTokens(dict):
 
     def learn(self) -> None:
         """Tokenize the words that were numbered since the last call."""
-        found = self.pieces.encode([word.decode() for word in self.new], num_threads=1)
-        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        self.tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(found), np.int32)])
+        words = [word.decode() for word in self.new]
+        pieces = self.pieces.encode(words, num_threads=1)
+        counts = [(len(found), int(self.is_byte[found].sum())) for found in pieces]
+        self.counts = np.concatenate([self.counts, np.array(counts, np.int64).reshape(-1, 2)])
+        tokens = [self.ranks.encode_ordinary(" " + word) for word in words]
+        ends = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))
+        self.tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(tokens), np.int32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
         self.new = []
 
     def measure(self, numbers: np.ndarray, chars: int) -> tuple[float, float, float]:
         """Characters per token, share of byte-fallback tokens, relative token entropy."""
+        pieces, fallback = self.counts[numbers].sum(axis=0)
         start, count = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
-        total = int(count.sum())
-        tokens = self.tokens[np.repeat(start - np.cumsum(count) + count, count) + np.arange(total)]
-        return chars / total, float(self.is_byte[tokens].mean()), relative_entropy(tokens)
+        tokens = self.tokens[np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        return chars / pieces, fallback / pieces, relative_entropy(tokens)
 
 
 def relative_entropy(tokens: np.ndarray) -> float:
@@ -102,17 +112,19 @@ def relative_entropy(tokens: np.ndarray) -> float:
     """
     if len(tokens) < 2:
         return 0.0
-    shares = []
-    for part in np.array_split(tokens, -(-len(tokens) // ENTROPY_TOKENS)):
-        seen = np.bincount(part)
-        share = seen[seen > 0] / len(part)
-        shares.append(-(share * np.log2(share)).sum() / np.log2(len(part)))
-    return float(np.mean(shares))
+    stretches = max(1, len(tokens) // ENTROPY_TOKENS)
+    stretch = np.arange(len(tokens)) * stretches // len(tokens)
+    length = np.bincount(stretch)
+    ordered = np.sort(stretch << 32 | tokens)
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    seen, of = np.diff(first, append=len(tokens)), length[ordered[first] >> 32]
+    bits = np.bincount(ordered[first] >> 32, seen / of * np.log2(of / seen))
+    return float((bits / np.log2(length)).mean())
 
 
 @lru_cache(maxsize=1)
-def word_tokens(piece_model: bytes) -> WordTokens:
-    return WordTokens(piece_model)
+def word_tokens(piece_model: bytes, rank_file: bytes) -> WordTokens:
+    return WordTokens(piece_model, rank_file)
 
 
 def repeated_words(numbers: np.ndarray) -> int:
@@ -136,8 +148,8 @@ def repeated_words(numbers: np.ndarray) -> int:
     return int(covered.sum())
 
 
-def _measure(texts: list[bytes], piece_model: bytes):
-    tokens, rows, at = word_tokens(piece_model), [], 0
+def _measure(texts: list[bytes], piece_model: bytes, rank_file: bytes):
+    tokens, rows, at = word_tokens(piece_model, rank_file), [], 0
     while at < len(texts):
         if len(tokens) > CACHED_WORDS:
             tokens.forget()
@@ -176,26 +188,26 @@ def _in_band(bands: Mapping[str, Band], language: Column) -> Column:
     return F.coalesce(verdict, F.lit(False))
 
 
-def judge_documents(docs: DataFrame, piece_model: bytes, carry: Sequence[str] = ("doc_id",),
-                    bands: Mapping[str, Band] = BANDS) -> DataFrame:
+def judge_documents(docs: DataFrame, piece_model: bytes, rank_file: bytes,
+                    carry: Sequence[str] = ("doc_id",), bands: Mapping[str, Band] = BANDS) -> DataFrame:
     """Measure every whole ``text`` and say whether it is ``kept``.
 
     Returns the ``carry`` columns, the measures, ``base_failed`` (fewer than
     50 words, or more than half of the words in repeated three-word windows)
-    and ``kept``: base rules passed, at most one symbol for every ten words,
-    and tokenizer measures inside the band of ``lang`` (null or unknown: of
-    the script that most letters belong to).  Null and empty texts have no
-    words and are not kept; repeated rows get equal verdicts.
+    and ``kept``: base rules passed, and tokenizer measures inside the band of
+    ``lang`` (null or unknown: of the script that most letters belong to).
+    Null and empty texts have no words and are not kept; very long texts are
+    judged like their parts; repeated rows get equal verdicts.
     """
     made = [name for name, _, _ in MEASURES] + ["base_failed", "kept"]
     carry = [c for c in carry if c not in made]
     # The script of a text shows in its bytes: Latin letters take one or two.
     latin = F.octet_length("text") < 1.5 * F.char_length("text")
     rows = docs.select(F.struct(*carry).alias("row"), "text", "lang", latin.alias("latin"))
-    measured = map_texts(rows, MEASURES, lambda texts: _measure(texts, piece_model),
+    measured = map_texts(rows, MEASURES, lambda texts: _measure(texts, piece_model, rank_file),
                          carry=["row", "lang", "latin"])
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    kept = ~base_failed & (10 * F.col("n_symbols") <= F.col("n_words")) & _in_band(bands, F.lower("lang"))
+    kept = ~base_failed & _in_band(bands, F.lower("lang"))
     return measured.select("row.*", *[name for name, _, _ in MEASURES],
                            base_failed.alias("base_failed"), kept.alias("kept"))
 
@@ -203,4 +215,4 @@ def judge_documents(docs: DataFrame, piece_model: bytes, carry: Sequence[str] =
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdicts of all documents."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return judge_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+    return judge_documents(docs, tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
