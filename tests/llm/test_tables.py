@@ -47,6 +47,16 @@ def test_mixing(docs, no_docs, texts):
     assert repeat_documents(no_docs, mixing_rules(no_docs, cyclic_weights(no_docs))).count() == 0
 
 
+@pytest.mark.parametrize(("seed", "share"), [(1, 0.3), (1, 0.5), (2, 0.5), (3, 0.9), (4, 1.4)])
+def test_very_long_text_does_not_keep_a_source_from_its_target(spark, seed, share):
+    # Half of the words are in one text; all identifiers are missing.
+    texts = [f"w{i} " * 100 for i in range(3_000)] + ["long " * 300_000]
+    docs = spark.createDataFrame([(None, text, "a") for text in texts], "doc_id long, text string, source string")
+    rules = mixing_rules(docs, cyclic_weights(docs), share=share, seed=seed)
+    mix = mix_sources(docs, rules, seed=seed).agg(F.sum(F.col("size") * F.col("copies")), F.max("target")).first()
+    assert mix[1] == pytest.approx(600_000 * share) and abs(mix[0] - mix[1]) < 100
+
+
 def test_hilbert_curve_visits_every_cell_by_single_steps(spark):
     cells = spark.range(512).select(*[(F.floor(F.col("id") / 8**i) % 8).cast("int").alias(c) for i, c in enumerate("abc")])
     walk = cells.withColumn("at", hilbert_index([F.col(c) for c in "abc"], 3)).orderBy("at").collect()
