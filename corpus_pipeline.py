@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.llm.common import small
 from textlens.llm.encoding import encode_documents
 from textlens.llm.mixing import cyclic_weights, mixing_rules, repeat_documents
 from textlens.llm.privacy import find_personal_data, redact
 from textlens.llm.quality import judge_documents
 from textlens.llm.simhash import near_duplicates
 from textlens.llm.vocabularies import tokenizer_file
-from textlens.session import new_work_path
+from textlens.session import materialize, new_work_path
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,9 +28,18 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest identifier, of every group of near copies."""
-    first = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    return (docs.join(first.withColumnRenamed("doc_id", "_first"), F.expr("doc_id <=> _first"), "left_semi"))
+    """One document, that with the smallest identifier, of every group of near copies.
+
+    Missing identifiers come last.  Rows that share an identifier are told
+    apart by their content, and of wholly equal rows one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("content"))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    first = materialize(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row")).count())
+    once, repeated = first.where("count = 1"), first.where("count > 1")
+    named = docs.withColumn("_row", row)
+    return (named.join(once, "_row", "left_semi").select(docs.columns)
+            .unionByName(named.join(small(repeated), "_row", "left_semi").select(docs.columns).dropDuplicates()))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
