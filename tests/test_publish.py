@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from textlens.plans import corpus, feed, publish
 from textlens.sources import documents
+from textlens.sources.versions import VersionedTable
 
 
 def _rows(df):
@@ -36,3 +40,29 @@ def test_archive_members_and_unreadable_archives_written(spark, odd_dir, scratch
     unreadable = spark.read.parquet(f"{scratch}/u")
     assert _rows(unreadable) == _rows(documents.unreadable_archives(spark, odd_dir))
     assert {n for n in os.listdir(f"{scratch}/m") if n.startswith("corpus=")}
+
+
+def test_readers_see_the_old_or_the_new_version(spark, tiny_dir, scratch):
+    table = VersionedTable(f"{scratch}/rates")
+    assert table.versions(spark) == []
+    with pytest.raises(FileNotFoundError):
+        table.read(spark)
+    first = publish.country_rates_table(spark, tiny_dir, table)
+    wanted = _rows(feed.country_rates(spark, tiny_dir))
+    assert _rows(first) == _rows(table.read(spark)) == wanted
+
+    broken = first.withColumn("name", F.raise_error(F.lit("stopped on purpose")).cast("string"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        table.replace(broken)
+    assert _rows(table.read(spark)) == wanted and table.versions(spark) == [1]
+
+    table.replace(table.read(spark).limit(1))
+    assert table.read(spark).count() == 1 and table.versions(spark) == [1, 3]
+    assert _rows(first) == wanted  # a reader that began earlier can go on
+
+
+def test_versions_of_a_partitioned_table(spark, odd_dir, scratch):
+    table = VersionedTable(f"{scratch}/versions")
+    written = publish.corpus_documents_table(spark, odd_dir, table)
+    assert _rows(written) == _rows(documents.corpus_documents(spark, odd_dir))
+    assert {n for n in os.listdir(f"{scratch}/versions/version=1") if n.startswith("corpus=")}
