@@ -133,6 +133,28 @@ def test_profiles_count_every_script_and_keep_every_document(spark):
     assert got[100].sum() == 0 and got[101].sum() == 0 and abs(got[0] - got[99]).sum() > 1
 
 
+def test_profiles_hold_only_the_grams_of_a_document(spark, monkeypatch):
+    from pyspark.ml.linalg import SparseVector
+
+    from textlens.operators import classify
+
+    # made-up texts; rows that are equal in all keys are one document
+    texts = {1: "Żółw, 2 ŻABY i żuk", 2: "ab" * 50 + "\n𝒳y", 3: "c"}
+    docs = spark.createDataFrame([*texts.items(), (3, "c")], "doc long, text string")
+    got = {r.doc: r for r in classify.letter_profiles(docs, ["doc"], min_letters=0).collect()}
+    assert len(got) == 3 and all(isinstance(r.features, SparseVector) for r in got.values())
+    for doc, text in texts.items():
+        low = text.lower()
+        grams = [c for c in low if c.isalpha()] + [a + b for a, b in zip(low, low[1:]) if (a + b).isalpha()]
+        places = spark.createDataFrame([(g,) for g in grams], "g string").selectExpr(
+            f"cast(pmod(xxhash64(g), {classify.WIDTH}) as int) as place").groupBy("place").count().collect()
+        assert {r.place: r["count"] / len(grams) for r in places} == dict(
+            zip(got[doc].features.indices.tolist(), got[doc].features.values.tolist()))
+    whole = classify.gram_counts("ala ma kota " * 9)
+    monkeypatch.setattr(classify, "STRETCH", 5)
+    assert classify.gram_counts("ala ma kota " * 9) == whole
+
+
 def test_catalog_archives_download_and_unpack(spark):
     import io
     import zipfile
