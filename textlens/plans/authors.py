@@ -9,7 +9,7 @@ from textlens.functions import text as tx
 from textlens.operators import frequency as fq
 from textlens.operators.ranking import top_k
 from textlens.plans.corpus import corpus_statistics
-from textlens.session import materialize
+from textlens.session import materialize, store
 from textlens.sources.documents import DOCUMENT_KEY, corpus_documents, raw_documents
 
 TOP_DISTINCTIVE = 10
@@ -96,31 +96,48 @@ def repaired_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 # set phrases
 # --------------------------------------------------------------------------
 
-def set_phrases_from(docs: DataFrame, k: int = TOP_PHRASES) -> DataFrame:
+def _phrase_score(n: Column, r: Column, c: Column, total: Column) -> Column:
+    """Log-likelihood ratio of a pair found ``n`` times, its words ``r`` and ``c`` times, among ``total`` pairs."""
+    return 2 * (_surprise(n, r * (c / total)) + _surprise(r - n, r * ((total - c) / total))
+                + _surprise(c - n, c * ((total - r) / total))
+                + _surprise(total - r - c + n, (total - r) * ((total - c) / total)))
+
+
+def set_phrases_from(docs: DataFrame, k: int = TOP_PHRASES, tried: int = 1000) -> DataFrame:
     """Per corpus, the ``k`` pairs of neighbouring words that occur together
     far more often than chance, by log-likelihood ratio.
 
     Pairs are counted with partial aggregation; the totals of first and second
-    words come from the distinct pairs.
+    words come from the distinct pairs.  A pair's score is highest if its words
+    occur nowhere else, so its count alone tells the most that it can reach.
+    The ``tried`` most frequent pairs are scored first, and then only those
+    that can still reach the ``k`` best of them.
     """
     words = docs.select("corpus", tx.words("text").alias("w")).where(F.size("w") > 1)
     pairs = words.select("corpus", F.explode(F.arrays_zip(
         F.expr("slice(w, 1, size(w) - 1)").alias("first"), F.expr("slice(w, 2, size(w) - 1)").alias("second"))).alias("p"))
-    counts = materialize(pairs.groupBy("corpus", F.lower("p.first").alias("first_word"),
-                                       F.lower("p.second").alias("second_word"))
-                         .agg(F.count(F.lit(1)).alias("n")))
-    firsts = counts.groupBy("corpus", "first_word").agg(F.sum("n").alias("r"))
-    seconds = counts.groupBy("corpus", "second_word").agg(F.sum("n").alias("c"))
-    totals = firsts.groupBy("corpus").agg(F.sum("r").alias("total"))
+    counts = store(pairs.groupBy("corpus", F.lower("p.first").alias("first_word"),
+                                 F.lower("p.second").alias("second_word"))
+                   .agg(F.count(F.lit(1)).alias("n")), "word_pairs")
+    firsts = store(counts.groupBy("corpus", "first_word").agg(F.sum("n").alias("r")), "first_words")
+    seconds = store(counts.groupBy("corpus", "second_word").agg(F.sum("n").alias("c")), "second_words")
+    totals = store(firsts.groupBy("corpus").agg(F.sum("r").alias("total")), "pair_totals")
     n, r, c, total = map(F.col, ["n", "r", "c", "total"])
-    table = (counts.join(firsts, ["corpus", "first_word"]).join(seconds, ["corpus", "second_word"])
-             .join(totals, "corpus").where(n / r > c / total))
-    score = 2 * (_surprise(n, r * (c / total)) + _surprise(r - n, r * ((total - c) / total))
-                 + _surprise(c - n, c * ((total - r) / total))
-                 + _surprise(total - r - c + n, (total - r) * ((total - c) / total)))
-    scored = table.select("corpus", "first_word", "second_word", "n", score.alias("score"))
     order = [F.desc(F.round("score", 3)), F.asc("first_word"), F.asc("second_word")]
-    return top_k(scored, ["corpus"], order, k).select("corpus", "rank", "first_word", "second_word", "n", "score")
+
+    def best(some: DataFrame) -> DataFrame:
+        table = (some.join(firsts, ["corpus", "first_word"]).join(seconds, ["corpus", "second_word"])
+                 .join(totals, "corpus").where(n / r > c / total))
+        scored = table.select("corpus", "first_word", "second_word", "n", _phrase_score(n, r, c, total).alias("score"))
+        return top_k(scored, ["corpus"], order, k)
+
+    frequent = top_k(counts, ["corpus"], [F.desc("n"), F.asc("first_word"), F.asc("second_word")], tried)
+    # Scores are compared rounded, hence the margin.
+    needed = (best(frequent.drop("rank")).where(F.col("rank") == k)
+              .select("corpus", (F.col("score") - 0.01).alias("needed")))
+    able = (counts.join(store(totals.join(needed, "corpus", "left"), "pair_limits"), "corpus")
+            .where(F.col("needed").isNull() | (_phrase_score(n, n, n, total) >= F.col("needed"))))
+    return best(able.select(counts.columns)).select("corpus", "rank", "first_word", "second_word", "n", "score")
 
 
 def set_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,6 +114,17 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def store(df, name: str):
+    """Write ``df`` once as Parquet under the shared work folder and read it from there.
+
+    For large tables that are read several times: they take less room than
+    those of :func:`materialize`, and each reader gets only its columns.
+    """
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """``(FileSystem, Path)`` of a storage path, through the session's Hadoop
     configuration, for existence checks, listings and small marker files on
