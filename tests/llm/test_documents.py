@@ -18,7 +18,7 @@ from textlens.llm.language_model import score_documents
 from textlens.llm.license_texts import LICENSE_TEXTS
 from textlens.llm.licenses import scan_licenses
 from textlens.llm.privacy import base_spans, find_personal_data, redact
-from textlens.llm.quality import BANDS, ENTROPY_TOKENS, judge_documents
+from textlens.llm.quality import BANDS, ENTROPY_TOKENS, _measure, judge_documents, word_tokens
 from textlens.llm.simhash import near_duplicates
 from textlens.llm.vocabularies import byte_encoding, tokenizer_file
 
@@ -283,3 +283,13 @@ def test_long_clean_text_is_judged_like_its_parts(spark):
                            tokenizer_file("byte_bpe_multi_50k.tiktoken")).orderBy("doc_id").collect()
     entropy = [row.token_entropy for row in rows]
     assert min(entropy[:4]) >= BANDS["en"].least_entropy > entropy[4], entropy
+
+
+def test_quality_forgets_the_words_of_earlier_texts():
+    # made-up words, all different
+    vocabularies = tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    for part in range(3):
+        text = " ".join(f"q{n:x}" for n in range(part * 150_000, (part + 1) * 150_000))
+        [(n_words, *_)] = zip(*_measure([text.encode()], *vocabularies), strict=True)
+        assert n_words == 150_000
+    assert len(word_tokens(*vocabularies)) < 400_000

@@ -18,8 +18,8 @@ from textlens.llm.vocabularies import byte_encoding, tokenizer_file
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
-#: A worker keeps the tokens of about this many words.
-CACHED_WORDS = 1_000_000
+#: A worker keeps the tokens of about this many words, also while it does other work.
+CACHED_WORDS = 200_000
 #: Texts are measured together up to this size, so that new words are looked up at once.
 GROUP_BYTES = 4 << 20
 #: Token entropy is taken over stretches of about this many tokens, fewer than
