@@ -133,6 +133,16 @@ def test_profiles_count_every_script_and_keep_every_document(spark):
     assert got[100].sum() == 0 and got[101].sum() == 0 and abs(got[0] - got[99]).sum() > 1
 
 
+def test_profiles_count_letters_once_in_either_case(spark):
+    from textlens.operators import classify
+
+    # made-up texts; the lower case of the first letter has a mark that is no letter
+    docs = spark.createDataFrame([(1, "İZ, 3 ß Ǆ 𝒳\n"), (2, " - "), (3, None)], "doc long, text string")
+    got = classify.letter_profiles(docs, ["doc"], min_letters=0).collect()
+    assert {r.doc: r.n_letters for r in got} == {1: 5, 2: 0, 3: 0}
+    assert [r.doc for r in classify.letter_profiles(docs, ["doc"], min_letters=5).collect()] == [1]
+
+
 def test_profiles_hold_only_the_grams_of_a_document(spark, monkeypatch):
     from pyspark.ml.linalg import SparseVector
 

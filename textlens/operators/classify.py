@@ -73,10 +73,9 @@ def letter_profiles(docs: DataFrame, keys: Sequence[str], text_col: str = "text"
     for every document with at least ``min_letters`` letters.  A document
     without letters has a profile of zeros."""
     ship_package(docs.sparkSession)
-    text = F.col(text_col)
-    n_letters = F.coalesce(F.regexp_count(text, F.lit(r"\p{L}")), F.lit(0))
-    rows = docs.select(F.struct(*keys, n_letters.alias("n_letters")).alias("row"),
-                       F.regexp_replace(F.lower(text), r"\P{L}+", " ").alias("letters"))
+    runs = docs.select(*keys, F.regexp_replace(F.lower(text_col), r"\P{L}+", " ").alias("letters"))
+    n_letters = F.coalesce(F.char_length(F.replace("letters", F.lit(" "), F.lit(""))), F.lit(0))
+    rows = runs.select(F.struct(*keys, n_letters.alias("n_letters")).alias("row"), "letters")
     row = T.StructField("row", rows.schema["row"].dataType)
     counted = rows.mapInArrow(_count_grams, T.StructType([
         row, T.StructField("grams", T.ArrayType(T.StringType())), T.StructField("times", T.ArrayType(T.LongType()))]))
