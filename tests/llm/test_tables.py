@@ -1,10 +1,12 @@
 """Mixing, sharding and embedding groups against plain Python."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from textlens.llm.common import connected_components
+from textlens.llm.common import TEXTS, connected_components, map_texts
 from textlens.llm.embeddings import cover_tree, near_duplicate_vectors, near_leaves, similar_pairs
 from textlens.llm.mixing import cyclic_weights, mix_sources, mixing_rules, repeat_documents
 from textlens.llm.sharding import hilbert_index, shard_rows
@@ -124,3 +126,12 @@ def test_components_of_a_chain_and_a_star(spark):
     star = [(100, i) for i in range(101, 160)]
     found = connected_components(spark.createDataFrame(chain + star + [(7, 7)], "a long, b long")).collect()
     assert {r.node: r.root for r in found} == {i: 1 for i in range(2, 61)} | {i: 100 for i in range(101, 160)}
+
+
+def test_texts_are_handed_over_in_small_groups(spark):
+    # made-up texts; one partition, which Spark sends in batches of up to 10,000 rows
+    docs = spark.range(0, 2 * TEXTS + 5, 1, 1).selectExpr("id", "if(id % 7 = 0, null, concat('t', id)) as text")
+    rows = map_texts(docs, [("together", T.LongType(), pa.int64()), ("copy", T.StringType(), pa.string())],
+                     lambda texts: [[len(texts)] * len(texts), [text.decode() for text in texts]], carry=["id"]).collect()
+    assert [(r.id, r.copy) for r in rows] == [(i, f"t{i}" if i % 7 else "") for i in range(2 * TEXTS + 5)]
+    assert max(r.together for r in rows) <= TEXTS

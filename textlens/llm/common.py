@@ -20,6 +20,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: ones are joined with a shuffle.
 BROADCAST_ROWS = 100_000
 
+#: Texts of an Arrow batch that a worker has as Python objects at once.
+TEXTS = 1_000
+
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The UTF-8 bytes of a text column; null becomes empty."""
@@ -31,7 +34,7 @@ def map_texts(docs: DataFrame, fields: Sequence[tuple[str, T.DataType, pa.DataTy
               column: str = "text") -> DataFrame:
     """``carry`` columns of ``docs`` plus the columns ``compute`` makes of the texts.
 
-    ``compute`` gets the texts of one Arrow batch and returns one sequence for
+    ``compute`` gets up to ``TEXTS`` texts at a time and returns one sequence for
     each of ``fields``.  A carried column with the name of a result is left
     out.  Rows stay where they are: no shuffle.
     """
@@ -44,12 +47,14 @@ def map_texts(docs: DataFrame, fields: Sequence[tuple[str, T.DataType, pa.DataTy
     names = schema.names
 
     def run(batches):
-        for batch in batches:
-            results = compute(texts_of(batch, column))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in carry]
-                + [pa.array(values, kind) for values, kind in zip(results, kinds, strict=True)],
-                names=names)
+        for whole in batches:
+            for start in range(0, whole.num_rows, TEXTS):
+                batch = whole.slice(start, TEXTS)
+                results = compute(texts_of(batch, column))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(c) for c in carry]
+                    + [pa.array(values, kind) for values, kind in zip(results, kinds, strict=True)],
+                    names=names)
 
     return docs.select(*dict.fromkeys([*carry, column])).mapInArrow(run, schema)
 
