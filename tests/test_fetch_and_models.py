@@ -98,6 +98,23 @@ def test_topics_part_documents_by_theme(spark):
     assert all(r.share == 0 for r in found if r.id >= 40)
 
 
+def test_topics_find_their_words_without_keeping_all_texts(spark, monkeypatch):
+    # Made-up texts: "common" stands in 6 of 20 documents, "frequent" in 7, "single" in one.
+    rows = [(i, " ".join(w for w, n in (("common", 6), ("frequent", 7), ("single", 1)) if i < n)) for i in range(20)]
+    learned = []
+
+    class Recorded(topics.CountVectorizer):
+        def fit(self, dataset):
+            learned.append((self.getMaxDF(), super().fit(dataset)))
+            return learned[-1][1]
+
+    monkeypatch.setattr(topics, "CountVectorizer", Recorded)
+    topics.find_topics(spark.createDataFrame(rows, "id int, text string"), k=2, iterations=2, common=0.3)
+    (most, model), = learned
+    assert model.vocabulary == ["common"]
+    assert most == 6    # a number of documents; for a share, Spark would first store every word
+
+
 def test_language_classifier_accuracy(spark, small_dir):
     pred = languages.language_classifier(spark, small_dir)
     docs = corpus_documents(spark, small_dir).select("origin", "source_id", "path", "lang")

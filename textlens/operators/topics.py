@@ -31,8 +31,11 @@ def find_topics(docs: DataFrame, k: int, text_col: str = "text", listed: int = 1
     bags = docs.select(
         F.struct(*[c for c in docs.columns if c != text_col]).alias("row"),
         F.coalesce(words, F.array().cast("array<string>")).alias("bag"))
+    # Given a share, the vectorizer would keep the words of all documents to count
+    # the documents first.  A limit below the two that a word needs stays a share.
+    most = common * docs.count()
     vectorizer = CountVectorizer(inputCol="bag", outputCol="features", vocabSize=VOCABULARY,
-                                 minDF=2, maxDF=common).fit(bags)
+                                 minDF=2, maxDF=most if most >= 2 else common).fit(bags)
     counted = materialize(vectorizer.transform(bags).select("row", "features"))
     model = LDA(k=k, maxIter=iterations, seed=seed, subsamplingRate=0.2).fit(counted)
     vocabulary = vectorizer.vocabulary
